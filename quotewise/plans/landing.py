@@ -251,3 +251,22 @@ def standardize_landed_documents(spark: SparkSession, base_dir: str,
     db = database or work_database(spark, "standardized")
     names = standardize(_files(spark, base_dir).select("path", "content"), db)
     return spark.table(names["curated"])
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+SYMBOL_FROM_PATH_SQL = """
+SELECT path,
+  CASE WHEN path LIKE '%.json' THEN regexp_extract(path, '([^/]*)\\.json$', 1) END AS symbol,
+  CASE WHEN path LIKE '%.json' THEN regexp_extract(path, '([^/]*)/[^/]*$', 1) END AS country,
+  TRY_CAST(CASE WHEN regexp_matches(regexp_extract(path, '/stocks/([^/]*)', 1), '^\\d{4}-\\d{2}-\\d{2}$')
+           THEN regexp_extract(path, '/stocks/([^/]*)', 1) END AS DATE) AS run_date
+FROM landed_files"""
+
+LANDED_INSTRUMENTS_SQL = """
+WITH f AS (
+  SELECT regexp_extract(path, '([^/]*)\\.json$', 1) AS symbol,
+         regexp_extract(path, '([^/]*)/[^/]*$', 1) AS country,
+         CAST(regexp_extract(path, '/stocks/([^/]*)', 1) AS DATE) AS run_date
+  FROM landed_files WHERE regexp_matches(path, '/stocks/\\d{4}-\\d{2}-\\d{2}/[^/]+/[^/]+\\.json$'))
+SELECT symbol, country, count(*) AS files, min(run_date) AS first_run_date,
+       max(run_date) AS last_run_date FROM f GROUP BY ALL"""

@@ -178,3 +178,80 @@ def matrix_to_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     cells = F.array(*[F.col(c).cast("string") for c in ["open", "high", "low", "close", "volume"]])
     return matrix_entries(rows, "fetch_id", "r", cells,
                           ["Open", "High", "Low", "Close", "Volume"])
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables,
+# stating what the jobs above return; the tests compare each job with it.
+CURRENT_BARS_CTE = """
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, country, trade_date
+                                 ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM quote_history) WHERE rn = 1),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, country ORDER BY trade_date DESC) AS rn
+    FROM cur) WHERE rn = 1),
+prof AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, country
+                                 ORDER BY fetched_at DESC, description DESC NULLS LAST) AS rn
+    FROM profiles WHERE language = 'english') WHERE rn = 1),
+watched AS (SELECT DISTINCT symbol, country FROM watchlist)
+"""
+
+LATEST_QUOTE_PER_INSTRUMENT_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT symbol, country, trade_date, open, high, low, close, volume, currency, fetched_at, fetch_id
+FROM latest"""
+
+DEDUPED_HISTORY_SQL = f"""WITH {CURRENT_BARS_CTE},
+v AS (SELECT symbol, country, trade_date, count(DISTINCT fetch_id) AS versions
+      FROM quote_history GROUP BY ALL)
+SELECT c.symbol, c.country, c.trade_date, open, high, low, close, volume, currency, fetched_at,
+       fetch_id, versions
+FROM cur c JOIN v USING (symbol, country, trade_date)"""
+
+WATCHED_LATEST_QUOTES_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT symbol, country, trade_date, open, high, low, close, volume, currency, fetched_at
+FROM latest SEMI JOIN watched USING (symbol, country)"""
+
+WATCHED_HISTORY_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT symbol, country, trade_date, open, high, low, close, volume, currency, fetched_at
+FROM cur SEMI JOIN watched USING (symbol, country)"""
+
+WATCHED_PROFILES_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT symbol, country, description, fetched_at FROM prof SEMI JOIN watched USING (symbol, country)"""
+
+ATTACH_PROFILE_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT l.symbol, l.country, trade_date, open, high, low, close, volume, currency, p.description
+FROM latest l JOIN prof p USING (symbol, country)"""
+
+LATEST_SNAPSHOTS_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT l.symbol, l.country, trade_date, open, high, low, close, volume, currency, p.description
+FROM latest l JOIN prof p USING (symbol, country) SEMI JOIN watched USING (symbol, country)"""
+
+MISSING_INSTRUMENTS_SQL = """
+WITH w AS (SELECT symbol, country, count(DISTINCT list_name) AS lists FROM watchlist GROUP BY ALL)
+SELECT symbol, country, 'no_history' AS reason, lists FROM w
+WHERE NOT EXISTS (SELECT 1 FROM quote_history q WHERE q.symbol = w.symbol AND q.country = w.country)
+UNION ALL
+SELECT symbol, country, 'no_profile', lists FROM w
+WHERE NOT EXISTS (SELECT 1 FROM profiles p WHERE p.symbol = w.symbol AND p.country = w.country
+                  AND p.language = 'english')"""
+
+ORDERED_HISTORY_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT symbol, country, trade_date, close,
+       CAST(row_number() OVER (PARTITION BY symbol, country ORDER BY trade_date) AS INTEGER) AS position
+FROM cur"""
+
+FIRST_ROWS_PER_COUNTRY_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT * FROM (
+  SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY symbol) AS INTEGER) AS rank,
+         symbol, trade_date, close FROM latest) WHERE rank <= 3"""
+
+HISTORY_IN_RANGE_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT symbol, country, trade_date, open, high, low, close, volume, currency FROM cur
+WHERE trade_date BETWEEN DATE '2026-03-02' AND DATE '2026-03-31'"""
+
+UNPACKED_LATEST_QUOTES_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT symbol, country, trade_date, open, high, low, close, volume, currency FROM latest"""
