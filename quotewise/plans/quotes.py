@@ -255,3 +255,6 @@ WHERE trade_date BETWEEN DATE '2026-03-02' AND DATE '2026-03-31'"""
 
 UNPACKED_LATEST_QUOTES_SQL = f"""WITH {CURRENT_BARS_CTE}
 SELECT symbol, country, trade_date, open, high, low, close, volume, currency FROM latest"""
+
+STREAMED_LATEST_QUOTES_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT symbol, country, trade_date, open, high, low, close, volume, currency, fetched_at FROM latest"""
