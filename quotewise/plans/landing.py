@@ -165,7 +165,9 @@ def _watched_documents(spark: SparkSession, base_dir: str) -> tuple[DataFrame, D
     latest = q.restrict_to_watchlist(q.latest_quotes(quotes), watchlist)
     docs = snapshot_documents(q.attach_profile(latest, q.english_profiles(profiles)))
     rejects = q.missing_instruments(watchlist, quotes, profiles)
-    return docs, rejects
+    # The documents feed the landing write and the job's result; a reliable
+    # checkpoint computes them once and cuts the lineage for both.
+    return docs.checkpoint(), rejects
 
 
 def ingest(docs: DataFrame, rejects: DataFrame, landing: str, rejects_folder: str,

@@ -13,14 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 
-def land_documents(docs: DataFrame, folder: str, keys: list[str]) -> None:
+def land_documents(docs: DataFrame, folder: str, keys: list[str],
+                   writers: int | None = None) -> None:
     """Write one record per key to ``folder``, replacing only those keys.
 
     ``docs`` must hold one row per ``keys`` value; its other columns (the
     document text and any metadata) form the record.  Rows are clustered by
-    key first, so each key directory receives exactly one file.
+    key first, so each key directory receives exactly one file.  Writing
+    many small files is bound by per-file latency, so the write is spread
+    over ``writers`` tasks (default: twice the cluster's cores) with an
+    explicit count that adaptive execution does not coalesce away.
     """
-    (docs.repartition(*keys).write.mode("overwrite")
+    n = writers or 2 * docs.sparkSession.sparkContext.defaultParallelism
+    (docs.repartition(n, *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).json(folder))
 
