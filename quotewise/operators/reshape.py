@@ -70,3 +70,27 @@ def json_item_text(v: Column) -> Column:
     return (F.when(F.is_variant_null(v), F.lit("None"))
             .when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
             .otherwise(F.to_json(v)))
+
+
+def normalize_nested(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Flatten nested structs into ``sep``-joined column names; arrays stay whole.
+
+    ``{"a": {"b": 1, "c": [1, 2]}}`` becomes columns ``a.b`` and ``a.c``.  One
+    ``select`` of field accesses, so Catalyst prunes the nested fields read.
+    """
+    from pyspark.sql import types as T
+
+    def leaves(dtype, path):
+        if isinstance(dtype, T.StructType):
+            for field in dtype.fields:
+                yield from leaves(field.dataType, path + [field.name])
+        else:
+            yield path
+
+    cols = []
+    for path in leaves(df.schema, []):
+        col = F.col(f"`{path[0]}`")
+        for name in path[1:]:
+            col = col.getField(name)
+        cols.append(col.alias(sep.join(path)))
+    return df.select(*cols)

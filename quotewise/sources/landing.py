@@ -57,3 +57,18 @@ def list_landed(spark: SparkSession, folder: str, glob: str = "*.json") -> DataF
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", glob).load(folder))
     return files.select("path", "length", F.col("modificationTime").alias("modified_at"))
+
+
+def read_json(spark: SparkSession, folder: str, schema: T.StructType,
+              corrupt_column: str = "_corrupt_record") -> DataFrame:
+    """Scan JSON documents with a declared schema; broken ones are flagged.
+
+    Each file is read whole (``multiLine``), so documents spread over several
+    lines parse; a file that does not parse keeps its text in
+    ``corrupt_column`` instead of failing the scan.
+    """
+    with_corrupt = T.StructType(list(schema.fields) +
+                                [T.StructField(corrupt_column, T.StringType())])
+    return (spark.read.schema(with_corrupt).option("multiLine", "true")
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_column)
+            .json(folder))

@@ -202,3 +202,22 @@ def test_catalog_save_modes_and_union(spark):
     first.createOrReplaceTempView("not_a_table")
     names = {r["table_name"] for r in union_tables(spark, db).collect()}
     assert names == {"t1", "t2"}
+
+
+def test_normalize_nested_keeps_arrays_whole(spark):
+    from quotewise.operators.reshape import normalize_nested
+    df = spark.createDataFrame([({"b": 1, "c": [1, 2]}, "x")],
+                               "a struct<b: int, c: array<int>>, d string")
+    out = normalize_nested(df)
+    assert out.columns == ["a.b", "a.c", "d"]
+    assert tuple(out.first()) == (1, [1, 2], "x")
+
+
+def test_read_json_flags_corrupt_files(spark, tmp_path):
+    from quotewise.schemas import SNAPSHOT_BODY
+    from quotewise.sources.landing import read_json
+    (tmp_path / "good.json").write_text('{"status": {"keys": ["Open"],\n "values": ["1"]}}')
+    (tmp_path / "bad.json").write_text('{"status": ')
+    rows = read_json(spark, str(tmp_path), SNAPSHOT_BODY).collect()
+    good = [r for r in rows if r["_corrupt_record"] is None]
+    assert len(rows) == 2 and [r["status"]["keys"] for r in good] == [["Open"]]
