@@ -221,3 +221,13 @@ def test_read_json_flags_corrupt_files(spark, tmp_path):
     rows = read_json(spark, str(tmp_path), SNAPSHOT_BODY).collect()
     good = [r for r in rows if r["_corrupt_record"] is None]
     assert len(rows) == 2 and [r["status"]["keys"] for r in good] == [["Open"]]
+
+
+def test_read_tables_tags_rows_by_table(spark):
+    from quotewise.operators.catalog import read_tables
+    db = work_database(spark, "many_tables")
+    for i in range(3):
+        spark.createDataFrame([(i, float(i))], "n int, x double").write.saveAsTable(f"{db}.t_{i}")
+    spark.createDataFrame([(9, 9.0)], "n int, x double").createOrReplaceTempView("t_view")
+    got = sorted(tuple(r) for r in read_tables(spark, db, "n int, x double").collect())
+    assert got == [(0, 0.0, "t_0"), (1, 1.0, "t_1"), (2, 2.0, "t_2")]
