@@ -66,9 +66,21 @@ WHERE NOT ((schema_of_variant(v) LIKE 'OBJECT<%' AND schema_of_variant(v) <> 'OB
 """
 
 
+def _lift_recursion_limits(spark: SparkSession, levels: int = 1000) -> None:
+    """The walk emits a row per JSON node, so its size grows with the data:
+    lift the session's recursive-CTE row limit and allow deep nesting.
+    Limits already set higher are kept."""
+    if int(spark.conf.get("spark.sql.cteRecursionRowLimit", "1000000")) >= 0:
+        spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+    current = int(spark.conf.get("spark.sql.cteRecursionLevelLimit", "100"))
+    if 0 <= current < levels:
+        spark.conf.set("spark.sql.cteRecursionLevelLimit", str(levels))
+
+
 def walk_leaves(replies: DataFrame) -> DataFrame:
     """Every leaf of every parseable reply: path, depth, type and JSON value."""
     spark = replies.sparkSession
+    _lift_recursion_limits(spark)
     leaves = spark.sql(WALK_SQL, replies=replies.select("response_id", "body"))
     kind = F.col("kind")
     type_ = (F.when(kind.startswith("OBJECT"), "object")
