@@ -136,10 +136,10 @@ def approx_landed_instruments_per_run(spark: SparkSession, base_dir: str) -> Dat
 
 def land_documents_by_key(spark: SparkSession, base_dir: str, split: str = "2026-04-01",
                           folder: str | None = None) -> DataFrame:
-    """Land valid documents by instrument in two rounds, then read the folder.
+    """Land valid documents by instrument in two passes, then read the folder.
 
-    Round one lands files with run_date before ``split``, round two the rest;
-    within a round each instrument's newest document wins.  Each round
+    The first pass lands files with run_date before ``split``, the second the
+    rest; within a pass each instrument's newest document wins.  Each pass
     replaces only the instruments it carries.
     """
     out = folder or fresh_folder(spark, "landing-by-key")
