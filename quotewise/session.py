@@ -2,8 +2,8 @@
 
 Jobs that write (landing, catalog tables, stream checkpoints) put their
 output under the session's checkpoint folder, ``spark.checkpoint.dir``,
-which on a cluster names shared storage.  Nothing is written to a
-machine-local temporary folder.
+which on a cluster names shared storage, or else under its warehouse.
+Nothing is written to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -35,19 +35,13 @@ def build_session(master: str | None = None, app_name: str = "quotewise",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder that jobs write to: ``spark.checkpoint.dir``.
 
-    Raises when the session has none, since writing elsewhere would not
-    survive the loss of an executor on a cluster.
+    A session without that setting, such as a local one, uses a folder in its
+    warehouse, which executors share as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an hdfs:// or s3a:// folder)")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
