@@ -11,7 +11,9 @@
 4. A pair stays if the likelihood of its registers' order, given both set
    sizes, peaks near or above the threshold; then the full sets decide.
 5. Buckets whose members are still in different components compare those
-   outside the bucket's main component with every other member.
+   outside the bucket's main component with every other member.  Parities of
+   hashed shingles rule out pairs there without losing a link: two sets differ
+   in at least as many shingles as their parity bits do.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ REGISTERS = BANDS * BAND_REGISTERS
 #: Base of the registers' scale, and the rate that keeps every register above 0.
 SCALE_BASE, RATE = 1.001, 20.0
 
+#: Buckets of shingles whose parities are kept for each set.
+PARITY_BITS = 2048
+
 #: Estimates scatter by about 0.03, so this lies five deviations below the threshold.
 ESTIMATE_MARGIN = 0.15
 
@@ -61,19 +66,27 @@ def registers(least: np.ndarray) -> np.ndarray:
     return np.floor(1 - np.log(exponential) / np.log(SCALE_BASE)).astype(np.int16)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each bucket of hashes, whether it holds an odd number of shingles, as 64-bit words."""
+    odd = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketches(id_column: str, text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, text_column):
-            sizes, digests, least = [], [], np.full((batch.num_rows, REGISTERS), 0xFFFFFFFF, np.uint32)
+            sizes, digests, bits, least = [], [], [], np.full((batch.num_rows, REGISTERS), 0xFFFFFFFF, np.uint32)
             for row, shingles in enumerate(shingle_sets(batch.column(text_column), SHINGLE_WORDS)):
                 sizes.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+                bits.append(parities(shingles))
                 if len(shingles):
                     least[row] = least_hashes(shingles)
             yield pa.RecordBatch.from_arrays([
                 batch.column(id_column), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                 pa.FixedSizeListArray.from_arrays(pa.array(registers(least).ravel()), REGISTERS).cast(pa.list_(pa.int16())),
-            ], ["node", "n_shingles", "digest", "registers"])
+                pa.array(bits, pa.list_(pa.int64())),
+            ], ["node", "n_shingles", "digest", "registers", "parities"])
     return run
 
 
@@ -103,8 +116,18 @@ def estimated_similarity(left: Column, right: Column, n_left: Column, n_right: C
     return (b - F.sqrt(F.greatest(b * b - 4 * a * equal * u * v, F.lit(0.0)))) / (2 * a)
 
 
+def may_match(left: Column, right: Column, n_left: Column, n_right: Column) -> Column:
+    """False only if two sets differ too much for the threshold, by their parities and sizes."""
+    differing = F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    return (100 + MIN_PERCENT) * differing <= (100 - MIN_PERCENT) * (n_left + n_right)
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets reach the threshold."""
+    """Those of ``pairs`` (a, b) whose full shingle sets reach the threshold.
+
+    Pairs and their documents grow with the corpus, so these joins always sort
+    and merge instead of broadcasting.
+    """
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                             F.col("registers").alias(f"r_{name}"))
@@ -113,10 +136,10 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> Data
         estimated_similarity(F.col("r_a"), F.col("r_b"), F.col("n_a"), F.col("n_b"))
         >= MIN_PERCENT / 100 - ESTIMATE_MARGIN).select("a", "b"), "likely-pairs")
     wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    sets = stored(documents.join(wanted, "node", "left_semi").mapInArrow(
+    sets = stored(documents.join(wanted.hint("merge"), "node", "left_semi").mapInArrow(
         _shingles("node", "text"), "node long, shingles array<long>"), "shingle-sets")
     shared = F.size(F.array_intersect("s_a", "s_b"))
-    return likely.join(sets.toDF("b", "s_b"), "b").join(sets.toDF("a", "s_a"), "a").filter(
+    return likely.hint("merge").join(sets.toDF("b", "s_b"), "b").hint("merge").join(sets.toDF("a", "s_a"), "a").filter(
         100 * shared >= MIN_PERCENT * (F.size("s_a") + F.size("s_b") - shared)).select("a", "b")
 
 
@@ -132,11 +155,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     """
     documents = documents.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text"))
     sketched = stored(documents.mapInArrow(
-        _sketches("node", "text"), "node long, n_shingles long, digest binary, registers array<short>"), "sketches")
+        _sketches("node", "text"), "node long, n_shingles long, digest binary, registers array<short>, "
+        "parities array<long>"), "sketches")
     linkable = sketched.filter("node is not null and digest is not null")
     equal = stored(linkable.groupBy("digest").agg(F.min("node").alias("node")), "equal-sets")
     nodes = stored(linkable.join(equal, ["digest", "node"], "left_semi").select(
-        "node", "n_shingles", "registers").dropDuplicates(["node"]), "nodes")
+        "node", "n_shingles", "registers", "parities").dropDuplicates(["node"]), "nodes")
 
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
         F.slice("registers", k * BAND_REGISTERS + 1, BAND_REGISTERS))))
@@ -154,11 +178,14 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     mixed = stored(sizes.groupBy("band", "hash").agg(
         F.count("*").alias("components"), F.max(F.struct("n", "component")).alias("main")).filter(
         "components > 1").select("band", "hash", F.col("main.component").alias("main")), "mixed-buckets")
-    apart = stored(placed.join(mixed, ["band", "hash"]), "apart")
+    apart = stored(placed.join(mixed, ["band", "hash"]).join(
+        nodes.select("node", "n_shingles", "parities"), "node"), "apart")
     outside = apart.filter("component <> main").select(
-        "band", "hash", F.col("node").alias("x"), F.col("component").alias("own"))
+        "band", "hash", F.col("node").alias("x"), F.col("component").alias("own"),
+        F.col("n_shingles").alias("n_x"), F.col("parities").alias("parities_x"))
     rest = outside.join(apart.filter("node <> centre"), ["band", "hash"]).filter(
-        "own <> component and x <> centre").select(
+        "own <> component and x <> centre").filter(
+        may_match(F.col("parities_x"), F.col("parities"), F.col("n_x"), F.col("n_shingles"))).select(
         F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
     more = stored(_confirmed(rest, nodes, documents), "links")
     if not more.isEmpty():
