@@ -27,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Pieces that one query encodes, pieces that a task remembers, and tokens that one query decodes.
-PIECES, REMEMBERED, TOKENS = 50_000, 1_000_000, 2_000_000
+PIECES, REMEMBERED, TOKENS = 20_000, 500_000, 500_000
 
 #: Pieces of more bytes merge all equal pairs of a step at once where that gives the same tokens.
 LONG_PIECE = 64
@@ -107,7 +107,7 @@ def merge_table(ranks: dict[bytes, int]) -> pa.Table:
 
 
 def _connection() -> duckdb.DuckDBPyConnection:
-    return duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+    return duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
 
 
 class Encoder:

@@ -9,7 +9,7 @@ weighs K / (c(u) + K), and the chances of all words after u add up to 1.
 The automaton grows with the corpus, so no task holds all of it.  Documents are
 scored in blocks.  Each block asks for the n-grams that it holds: n-grams are
 dealt by hash into shards, which add up the counts of all blocks and answer
-each block with what the others have seen.
+each block with what only the others know.
 """
 
 from __future__ import annotations
@@ -118,15 +118,15 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table
 
 
 def _answers(table: pa.Table) -> pa.Table:
-    """For one shard: each block's n-grams with their counts over all blocks, where any."""
+    """For one shard: each block's n-grams that others have learned, with the others' counts."""
     rows = table.to_pylist()
     keys = [_unpacked(row["keys"]) for row in rows]
-    counts = np.concatenate([np.frombuffer(row["counts"], np.uint32) for row in rows]).astype(np.int64)
+    counts = [np.frombuffer(row["counts"], np.uint32).astype(np.int64) for row in rows]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, counts, len(distinct)).astype(np.int64)
+    totals = np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
     out, at = [], 0
-    for row, own in zip(rows, keys):
-        found = totals[place[at:at + len(own)]]
+    for row, own, seen in zip(rows, keys, counts):
+        found = totals[place[at:at + len(own)]] - seen
         at += len(own)
         known = found > 0
         out.append((row["block"], row["width"], row["shard"], _packed(own[known]),
@@ -138,7 +138,10 @@ def _answers(table: pa.Table) -> pa.Table:
 
 
 class Automaton:
-    """Arcs of the root and of every context that a block of texts can reach."""
+    """Arcs of the root and of every context that a block of texts can reach.
+
+    ``answers`` hold what other blocks have learned.
+    """
 
     def __init__(self, answers: list[dict], shards: int, types: int, total: int):
         self.shards, self.types, self.total = shards, types, total
@@ -156,26 +159,28 @@ class Automaton:
         return mix(low ^ (np.uint64(shard) << np.uint64(KEY_BITS)) if np.isscalar(shard)
                    else low ^ (shard.astype(np.uint64) << np.uint64(KEY_BITS)))
 
-    def counts(self, width: int, grams: np.ndarray) -> np.ndarray:
+    def counts(self, width: int, grams: np.ndarray, learned: np.ndarray) -> np.ndarray:
+        """How often each n-gram occurs in training texts, of this block and the others."""
+        distinct, place = np.unique(grams, return_inverse=True)
+        found = np.bincount(place, learned, len(distinct))
         keys, counts = self.arcs[width]
-        if not len(keys):
-            return np.zeros(len(grams))
-        wanted = self._key(grams & np.uint64((1 << KEY_BITS) - 1), _shard(grams, self.shards))
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, counts[at], 0.0)
+        if len(keys):
+            wanted = self._key(distinct & np.uint64((1 << KEY_BITS) - 1), _shard(distinct, self.shards))
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            found += np.where(keys[at] == wanted, counts[at], 0.0)
+        return found[place]
 
-    def traverse(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def traverse(self, words: np.ndarray, bounds: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Counts and both log10 probabilities of each token, read from left to right.
 
         After a word the automaton is in that word's context, so the states of
         all texts are known at once and every transition is one lookup.
         """
-        distinct, place = np.unique(words, return_inverse=True)
-        known = self.counts(1, distinct)[place]
+        known = self.counts(1, words, learned)
         root = (known + 0.5) / (self.total + 0.5 * (self.types + 1))
-        state = np.concatenate([[0.0], known[:-1]])
-        state[bounds[:-1]] = self.counts(1, np.array([END]))[0]
-        arc = self.counts(2, pairs(words, bounds))
+        state = np.concatenate([known[-1:], known[:-1]])
+        state[bounds[:-1]] = known[-1]  # every text starts in the context of an end, as the last one closes
+        arc = self.counts(2, pairs(words, bounds), learned)
         prior = PRIOR + PRIOR_SHARE * state
         return known, np.log10(root), np.log10((arc + prior * root) / (state + prior))
 
@@ -200,8 +205,8 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         words, bounds = tokens(texts.column("text").combine_chunks())
-        automaton = Automaton(found.to_pylist(), shards, types, total)
-        known, base, full = automaton.traverse(words, bounds)
+        learned = np.repeat(~texts.column("held_out").to_numpy(), np.diff(bounds))
+        known, base, full = Automaton(found.to_pylist(), shards, types, total).traverse(words, bounds, learned)
         sums = [np.add.reduceat(values, bounds[:-1]) for values in ((known > 0).astype(np.int64), base, full)]
         return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": np.diff(bounds),
                          "n_known": sums[0], "train_tokens": np.full(len(texts), total), "base_score": sums[1], "score": sums[2]})
