@@ -120,16 +120,23 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table
 def _answers(table: pa.Table) -> pa.Table:
     """For one shard: each block's n-grams that others have learned, with the others' counts."""
     rows = table.to_pylist()
-    keys = [_unpacked(row["keys"]) for row in rows]
-    counts = [np.frombuffer(row["counts"], np.uint32).astype(np.int64) for row in rows]
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
-    out, at = [], 0
-    for row, own, seen in zip(rows, keys, counts):
-        found = totals[place[at:at + len(own)]] - seen
-        at += len(own)
+    keys = np.concatenate([_unpacked(row["keys"]) for row in rows])
+    counts = np.concatenate([np.frombuffer(row["counts"], np.uint32) for row in rows]).astype(np.int64)
+    distinct, place = np.unique(keys, return_inverse=True)
+    totals = np.bincount(place, counts, len(distinct)).astype(np.int64)
+    parts: dict[int, list[slice]] = {}  # a block that several tasks have read asks several times
+    at = 0
+    for row in rows:
+        size = len(row["counts"]) // 4
+        parts.setdefault(row["block"], []).append(slice(at, at + size))
+        at += size
+    out = []
+    for block, slices in parts.items():
+        asked, own = np.unique(np.concatenate([place[part] for part in slices]), return_inverse=True)
+        seen = np.bincount(own, np.concatenate([counts[part] for part in slices]), len(asked)).astype(np.int64)
+        found = totals[asked] - seen
         known = found > 0
-        out.append((row["block"], row["width"], row["shard"], _packed(own[known]),
+        out.append((block, rows[0]["width"], rows[0]["shard"], _packed(distinct[asked][known]),
                     found[known].astype(np.uint32).tobytes(), 0, 0))
     out.append((None, rows[0]["width"], rows[0]["shard"], b"", b"", int((totals > 0).sum()), int(totals.sum())))
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
