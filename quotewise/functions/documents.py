@@ -12,11 +12,11 @@ follows run on the JVM side.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
+from quotewise.functions.json_text import FAILED, Object, clean, dump, parse
+
 INSPECTION = T.StructType([
     T.StructField("parsed", T.BooleanType()),
     T.StructField("is_object", T.BooleanType()),
@@ -34,32 +34,6 @@ REASONS = ["unparsable", "not_object", "no_root", "many_roots", "root_mismatch",
            "no_status", "length_mismatch", "bad_keys"]
 
 
-class _Num(str):
-    """A JSON number, kept as the exact text of its token."""
-
-
-class _Obj(list):
-    """A JSON object as its (name, value) members in document order."""
-
-
-_FAILED = object()
-
-
-def _decoder() -> json.JSONDecoder:
-    """A strict decoder keeping member order, repeats and number tokens."""
-    return json.JSONDecoder(object_pairs_hook=_Obj, parse_float=_Num,
-                            parse_int=_Num, parse_constant=_Num)
-
-
-def _load(text, decoder: json.JSONDecoder):
-    if text is None:
-        return _FAILED
-    try:
-        return decoder.decode(text)
-    except (ValueError, RecursionError):
-        return _FAILED
-
-
 def _member(obj, name):
     """Value of the last member called ``name`` (JSON parsers keep the last)."""
     found = None
@@ -69,43 +43,25 @@ def _member(obj, name):
     return found
 
 
-def _dump(value) -> str:
-    """JSON text of a parsed value, number tokens written as they came."""
-    if value is None:
-        return "null"
-    if isinstance(value, _Num):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if isinstance(value, _Obj):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _dump(v)
-                              for k, v in value) + "}"
-    return "[" + ",".join(_dump(v) for v in value) + "]"
-
-
 def _text(value):
     """A cell as text: strings unquoted, numbers as their token, null as None."""
     if value is None:
         return None
     if isinstance(value, str):
-        return str(value)
-    return _dump(value)
+        return clean(value)
+    return dump(value)
 
 
 def _is_array(value) -> bool:
-    return isinstance(value, list) and not isinstance(value, _Obj)
+    return isinstance(value, list) and not isinstance(value, Object)
 
 
 def _status_of(body):
     """(keys, values) arrays of a root entry's value, or None."""
-    if not isinstance(body, _Obj):
+    if not isinstance(body, Object):
         return None
     status = _member(body, "status")
-    if not isinstance(status, _Obj):
+    if not isinstance(status, Object):
         return None
     keys, values = _member(status, "keys"), _member(status, "values")
     if _is_array(keys) and _is_array(values):
@@ -113,19 +69,19 @@ def _status_of(body):
     return None
 
 
-def inspect_text(text, decoder: json.JSONDecoder | None = None) -> dict:
+def inspect_text(text) -> dict:
     """Facts about one document; see :data:`INSPECTION` for the fields."""
     out = dict(parsed=False, is_object=False, root_keys=None, root_has_status=None,
                status_ok=False, keys=None, values=None, values_json=None,
                description=None)
-    doc = _load(text, decoder or _decoder())
-    if doc is _FAILED:
+    doc = parse(text)
+    if doc is FAILED:
         return out
     out["parsed"] = True
-    if not isinstance(doc, _Obj):
+    if not isinstance(doc, Object):
         return out
     out["is_object"] = True
-    out["root_keys"] = [k for k, _ in doc]
+    out["root_keys"] = [clean(k) for k, _ in doc]
     out["root_has_status"] = [_status_of(v) is not None for _, v in doc]
     if len(doc) == 1:
         body = doc[0][1]
@@ -133,8 +89,8 @@ def inspect_text(text, decoder: json.JSONDecoder | None = None) -> dict:
         if status is not None:
             keys, values = status
             out.update(status_ok=True, keys=[_text(k) for k in keys],
-                       values=[_text(v) for v in values], values_json=_dump(values))
-        if isinstance(body, _Obj):
+                       values=[_text(v) for v in values], values_json=dump(values))
+        if isinstance(body, Object):
             out["description"] = _text(_member(body, "description"))
     return out
 
@@ -142,8 +98,7 @@ def inspect_text(text, decoder: json.JSONDecoder | None = None) -> dict:
 @F.pandas_udf(INSPECTION)
 def inspect_document(content: pd.Series) -> pd.DataFrame:
     """Vectorized :func:`inspect_text` over a column of document text."""
-    decoder = _decoder()
-    return pd.DataFrame([inspect_text(t, decoder) for t in content],
+    return pd.DataFrame([inspect_text(t) for t in content],
                         columns=[f.name for f in INSPECTION.fields])
 
 
@@ -168,4 +123,5 @@ def rejection_reason(doc: Column, symbol: Column) -> Column:
 
 def json_string(col: Column) -> Column:
     """JSON text of a string column: a quoted, escaped string, or ``null``."""
-    return F.regexp_extract(F.to_json(F.array(col)), r"^\[(.*)\]$", 1)
+    listed = F.to_json(F.array(col))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)

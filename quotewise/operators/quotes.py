@@ -102,10 +102,10 @@ def missing_instruments(watchlist: DataFrame, quotes: DataFrame,
     """
     watched = watchlist.groupBy(*INSTRUMENT).agg(
         F.count_distinct("list_name").alias("lists"))
-    no_history = (watched.join(quotes.select(*INSTRUMENT), INSTRUMENT, "left_anti")
+    no_history = (watched.join(quotes.select(*INSTRUMENT).distinct(), INSTRUMENT, "left_anti")
                   .withColumn("reason", F.lit("no_history")))
     no_profile = (watched.join(
-        profiles.where(F.col("language") == F.lit(language)).select(*INSTRUMENT),
+        profiles.where(F.col("language") == F.lit(language)).select(*INSTRUMENT).distinct(),
         INSTRUMENT, "left_anti").withColumn("reason", F.lit("no_profile")))
     return (no_history.unionByName(no_profile)
             .select("symbol", "country", "reason", "lists"))

@@ -2,31 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from quotewise.functions.json_text import FAILED, Number, Object, clean, leaves, parse, scalar
 from quotewise.sources.tables import read_table
 
-# Only the fields the jobs use; other members of a reply are ignored.
-PAIR_REPLY = ("struct<data: array<struct<screen_data: struct<pairs_data: "
-              "array<struct<pair_ID: bigint, pair_name: string, last: double, "
-              "change_percent: double>>>>>>")
+PAIRS = T.ArrayType(T.StructType([
+    T.StructField("position", T.IntegerType()), T.StructField("pair_id", T.LongType()),
+    T.StructField("pair_name", T.StringType()), T.StructField("last", T.DoubleType()),
+    T.StructField("change_percent", T.DoubleType())]))
+
+LEAVES = T.ArrayType(T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("depth", T.IntegerType()),
+    T.StructField("type", T.StringType()), T.StructField("value", T.StringType())]))
+
+
+def _member(value, name: str):
+    """A member of an object, the last of repeated ones, or None."""
+    return dict(value).get(name) if isinstance(value, Object) else None
+
+
+def _number(value, kind: type):
+    try:
+        return kind(value) if isinstance(value, Number) else None
+    except ValueError:
+        return None
+
+
+def _first_pairs(body: str | None) -> list[tuple]:
+    data = _member(parse(body), "data")
+    first = data[0] if isinstance(data, list) and not isinstance(data, Object) and data else None
+    pairs = _member(_member(first, "screen_data"), "pairs_data")
+    if not isinstance(pairs, list) or isinstance(pairs, Object):
+        return []
+    name = lambda pair: _member(pair, "pair_name")
+    return [(place, _number(_member(pair, "pair_ID"), int),
+             clean(name(pair)) if isinstance(name(pair), str) and not isinstance(name(pair), Number) else None,
+             _number(_member(pair, "last"), float), _number(_member(pair, "change_percent"), float))
+            for place, pair in enumerate(pairs)]
+
+
+@F.pandas_udf(PAIRS)
+def _pairs_of(bodies: pd.Series) -> pd.Series:
+    names = ("position", "pair_id", "pair_name", "last", "change_percent")
+    return pd.Series([[dict(zip(names, pair)) for pair in _first_pairs(body)] for body in bodies])
 
 
 def first_element_pairs(replies: DataFrame) -> DataFrame:
     """Every pair under the first ``data`` element of each reply.
 
-    Columns: response_id, position (0-based), pair_id, pair_name (as stored),
-    last, change_percent.  Unparsable bodies, empty ``data`` and a first
-    element without ``screen_data`` give no rows; later elements are ignored.
+    Columns: response_id, position (0-based), pair_id, pair_name (as stored, or
+    null if it is no string), last, change_percent.  Bodies that aren't one
+    JSON value, empty ``data`` and a first element without ``screen_data`` give
+    no rows; later elements are ignored.
     """
-    parsed = replies.select("response_id", F.from_json("body", PAIR_REPLY).alias("r"))
-    first = parsed.select("response_id", F.get(F.col("r.data"), 0).alias("d"))
-    pairs = first.select("response_id", F.posexplode(F.col("d.screen_data.pairs_data"))
-                         .alias("position", "p"))
-    return pairs.select("response_id", F.col("position").cast("int").alias("position"),
-                        F.col("p.pair_ID").alias("pair_id"), F.col("p.pair_name").alias("pair_name"),
-                        F.col("p.last").alias("last"),
-                        F.col("p.change_percent").alias("change_percent"))
+    return replies.select("response_id", F.inline(_pairs_of("body")))
 
 
 def pair_listing_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,52 +76,27 @@ def usd_pair_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.select("response_id", "position", "pair_name")
 
 
-# Leaves of a JSON tree by a recursive CTE: each step expands objects and
-# arrays one level with variant_explode; scalars and empty containers are
-# leaves.  Depth is unbounded.
-WALK_SQL = """
-WITH RECURSIVE nodes(response_id, path, depth, v) AS (
-  SELECT response_id, '$', 0, try_parse_json(body) FROM {replies}
-  WHERE try_parse_json(body) IS NOT NULL
-  UNION ALL
-  SELECT n.response_id,
-         CASE WHEN e.key IS NULL THEN concat(n.path, '[', e.pos, ']')
-              ELSE concat(n.path, '.', e.key) END,
-         n.depth + 1, e.value
-  FROM nodes n, LATERAL variant_explode(n.v) e
-)
-SELECT response_id, path, depth, schema_of_variant(v) AS kind, to_json(v) AS value
-FROM nodes
-WHERE NOT ((schema_of_variant(v) LIKE 'OBJECT<%' AND schema_of_variant(v) <> 'OBJECT<>')
-        OR (schema_of_variant(v) LIKE 'ARRAY<%' AND to_json(v) <> '[]'))
-"""
-
-
-def _lift_recursion_limits(spark: SparkSession, levels: int = 1000) -> None:
-    """The walk emits a row per JSON node, so its size grows with the data:
-    lift the session's recursive-CTE row limit and allow deep nesting.
-    Limits already set higher are kept."""
-    if int(spark.conf.get("spark.sql.cteRecursionRowLimit", "1000000")) >= 0:
-        spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-    current = int(spark.conf.get("spark.sql.cteRecursionLevelLimit", "100"))
-    if 0 <= current < levels:
-        spark.conf.set("spark.sql.cteRecursionLevelLimit", str(levels))
+def _kind(value) -> str:
+    if isinstance(value, Number):
+        return "number"
+    if isinstance(value, str):
+        return "string"
+    if isinstance(value, Object):
+        return "object"
+    return "array" if isinstance(value, list) else "null" if value is None else "boolean"
+
+
+@F.pandas_udf(LEAVES)
+def _leaves_of(bodies: pd.Series) -> pd.Series:
+    trees = map(parse, bodies)
+    return pd.Series([[] if tree is FAILED else [
+        {"path": clean(path), "depth": depth, "type": _kind(leaf), "value": scalar(leaf)}
+        for path, depth, leaf in leaves(tree)] for tree in trees])
 
 
 def walk_leaves(replies: DataFrame) -> DataFrame:
-    """Every leaf of every parseable reply: path, depth, type and JSON value."""
-    spark = replies.sparkSession
-    _lift_recursion_limits(spark)
-    leaves = spark.sql(WALK_SQL, replies=replies.select("response_id", "body"))
-    kind = F.col("kind")
-    type_ = (F.when(kind.startswith("OBJECT"), "object")
-             .when(kind.startswith("ARRAY"), "array")
-             .when(kind == "STRING", "string")
-             .when(kind == "BOOLEAN", "boolean")
-             .when(kind == "VOID", "null")
-             .otherwise("number"))
-    return leaves.select("response_id", "path", F.col("depth").cast("int").alias("depth"),
-                         type_.alias("type"), "value")
+    """Every leaf of every parseable reply, at any depth: path, depth, type and JSON value."""
+    return replies.select("response_id", F.inline(_leaves_of("body")))
 
 
 def walk_document_leaves(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,13 +41,11 @@ def dedupe_quote_history(spark: SparkSession, base_dir: str,
     """One current version per (symbol, country, trade_date), saved as a table.
 
     ``versions`` counts the distinct replies holding the bar.  The result is
-    written as a catalog table (``table``, or a new name) bucketed by
-    instrument, so later per-instrument jobs read it without a shuffle.
+    written as a catalog table (``table``, or a new name).
     """
     bars = q.current_bars(_quotes(spark, base_dir), with_versions=True)
     name = table or f"{work_database(spark, 'quotes')}.current_bars"
-    (bars.write.mode("overwrite").bucketBy(16, "symbol", "country")
-     .sortBy("symbol", "country", "trade_date").saveAsTable(name))
+    bars.write.mode("overwrite").saveAsTable(name)
     return spark.table(name)
 
 
@@ -58,9 +56,13 @@ def watched_latest_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def watched_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current bars of every watched instrument, all trade dates."""
-    quotes = q.restrict_to_watchlist(_quotes(spark, base_dir), _watchlist(spark, base_dir))
-    return q.current_bars(quotes).select(*LATEST, "fetched_at")
+    """Current bars of every watched instrument, all trade dates.
+
+    Replies are reduced to bars first, so that an instrument with many replies
+    is small before it meets the watch lists.
+    """
+    bars = q.current_bars(_quotes(spark, base_dir))
+    return q.restrict_to_watchlist(bars, _watchlist(spark, base_dir)).select(*LATEST, "fetched_at")
 
 
 def watched_profiles(spark: SparkSession, base_dir: str) -> DataFrame:

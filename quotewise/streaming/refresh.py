@@ -23,12 +23,19 @@ LATEST = ["symbol", "country", "trade_date"] + QUOTE_COLUMNS + ["fetched_at", "f
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` as they appear in ``base_dir``."""
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Stream the Parquet files of table ``name`` as they appear in ``base_dir``.
+
+    A table is a folder of part files, or one file of the table's name, which
+    a stream can only read through the folder around it.
+    """
+    path = f"{base_dir}/{name}.parquet"
+    files = spark.read.schema(TABLES[name]).parquet(path).inputFiles()
+    reader = spark.readStream.schema(TABLES[name])
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        path, reader = base_dir, reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(path)
 
 
 def landing_stream(spark: SparkSession, folder: str) -> DataFrame:
