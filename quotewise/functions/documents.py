@@ -29,6 +29,8 @@ INSPECTION = T.StructType([
     T.StructField("description", T.StringType()),
 ])
 
+MEMBER = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])
+
 # Quarantine reasons, in the order they are tested; the first that applies wins.
 REASONS = ["unparsable", "not_object", "no_root", "many_roots", "root_mismatch",
            "no_status", "length_mismatch", "bad_keys"]
@@ -125,3 +127,44 @@ def json_string(col: Column) -> Column:
     """JSON text of a string column: a quoted, escaped string, or ``null``."""
     listed = F.to_json(F.array(col))
     return F.substring(listed, F.lit(2), F.length(listed) - 2)
+
+
+@F.pandas_udf(T.BooleanType())
+def same_json(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Whether two documents parse to equal JSON; false when either doesn't parse.
+
+    Member order and the spelling of numbers don't matter, and NaN equals NaN.
+    """
+    def equal(one: str | None, other: str | None) -> bool:
+        values = parse(one), parse(other)
+        return FAILED not in values and dump(values[0], canonical=True) == dump(values[1], canonical=True)
+    return pd.Series([equal(one, other) for one, other in zip(left, right)], dtype=bool)
+
+
+@F.pandas_udf(T.ArrayType(MEMBER))
+def document_members(text: pd.Series) -> pd.Series:
+    """Name and JSON text of each top-level member; null unless an object.
+
+    The last of repeated members counts; a bare NaN is a number.
+    """
+    def members(doc) -> list[dict] | None:
+        if not isinstance(doc, Object):
+            return None
+        return [{"name": clean(name), "value": dump(value)} for name, value in dict(doc).items()]
+    return pd.Series([members(parse(doc)) for doc in text], dtype=object)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def document_items(text: pd.Series) -> pd.Series:
+    """An object's member names, an array's elements or the scalar itself, as text.
+
+    Strings are unquoted, null gives ``None`` and anything else its JSON text;
+    a document that doesn't parse gives null.
+    """
+    def items(doc) -> list[str] | None:
+        if doc is FAILED:
+            return None
+        if isinstance(doc, Object):
+            return [clean(name) for name in dict(doc)]
+        return ["None" if item is None else _text(item) for item in (doc if _is_array(doc) else [doc])]
+    return pd.Series([items(parse(doc)) for doc in text], dtype=object)

@@ -106,21 +106,35 @@ def scalar(value) -> str:
     return "[]" if isinstance(value, list) else {True: "true", False: "false", None: "null"}[value]
 
 
-def dump(value) -> str:
-    """JSON text of a parsed value, number tokens written as they came."""
+def _number(token: str) -> str:
+    """One text for all tokens of the same number: ``1e2``, ``100.0`` and ``100`` give ``100``."""
+    if token.lstrip("-").isdigit():
+        return "0" if token == "-0" else token
+    number = float(token)
+    return str(int(number)) if number.is_integer() else repr(number)
+
+
+def dump(value, canonical: bool = False) -> str:
+    """JSON text of a parsed value, number tokens written as they came.
+
+    The ``canonical`` text is the same for all documents of equal value:
+    members are sorted, the last of repeated ones counts, and so does a
+    number's value; NaN equals NaN.
+    """
     out, todo = [], [value]
     while todo:
         item = todo.pop()
         if isinstance(item, tuple):
             out.append(item[0])
         elif isinstance(item, Object) and item:
-            parts = [part for name, member in item for part in ((f"{_quoted(name)}:",), member, (",",))]
+            members = sorted(dict(item).items()) if canonical else item
+            parts = [part for name, member in members for part in ((f"{_quoted(name)}:",), member, (",",))]
             todo += reversed([("{",), *parts[:-1], ("}",)])
         elif isinstance(item, list) and item:
             parts = [part for member in item for part in (member, (",",))]
             todo += reversed([("[",), *parts[:-1], ("]",)])
         else:
-            out.append(scalar(item))
+            out.append(_number(item) if canonical and isinstance(item, Number) else scalar(item))
     return "".join(out)
 
 

@@ -1,4 +1,4 @@
-"""Key-value store operations: upsert by key, diff, bundle, delivery."""
+"""Key-value store operations: upsert by key, diff, delivery."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, functions as F
 
-from quotewise.functions.documents import json_string
+from quotewise.functions.documents import same_json
 
 
 def apply_patch(store: DataFrame, patch: DataFrame) -> DataFrame:
@@ -23,39 +23,17 @@ def apply_patch(store: DataFrame, patch: DataFrame) -> DataFrame:
     return kept.unionByName(patched)
 
 
-def canonical_json(text) -> F.Column:
-    """A canonical rendering of JSON text (object members sorted), or null."""
-    return F.to_json(F.try_parse_json(text))
-
-
 def diff_patch(store: DataFrame, patch: DataFrame) -> DataFrame:
     """Classify each patch key: new, unchanged (equal parsed JSON) or changed."""
     joined = patch.select("key", F.col("doc").alias("new_doc")).join(
         store.select("key", F.col("doc").alias("old_doc"), F.lit(True).alias("_in")),
         "key", "left")
-    same = canonical_json(F.col("old_doc")) == canonical_json(F.col("new_doc"))
     change = (F.when(F.col("_in").isNull(), "new")
-              .when(F.coalesce(same, F.lit(False)), "unchanged")
+              .when(same_json("old_doc", "new_doc"), "unchanged")
               .otherwise("changed"))
     return joined.select("key", change.alias("change"))
 
 
-def bundle(store: DataFrame, by) -> DataFrame:
-    """Fold parseable documents into one JSON object per ``by`` value.
-
-    Members are ``key: doc`` sorted by key.  Each group's bundle is one value,
-    so a group's size bounds the memory of the task that builds it.
-    """
-    ok = store.where(F.try_parse_json("doc").isNotNull())
-    member = F.struct(F.col("key"), F.concat(json_string(F.col("key")), F.lit(": "), F.col("doc")))
-    grouped = ok.groupBy(by.alias("group")).agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        F.array_sort(F.collect_list(member)).alias("members"))
-    text = F.concat(F.lit("{"), F.array_join(F.transform("members", lambda m: m["col2"]), ", "),
-                    F.lit("}"))
-    return grouped.select("group", "n_docs", text.alias("bundle"))
-
-
 def deliver(patch: DataFrame, client_factory: Callable[[], object],
             batch_size: int = 500, attempts: int = 5, backoff: float = 0.5) -> None:
     """Send ``patch`` rows to a key-value store from the executors.

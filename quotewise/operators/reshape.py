@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, Window
 
+from quotewise.session import fresh_folder
+
 
 def with_row_index(df: DataFrame, order_by: list[str], name: str = "row_index",
                    partitions: int | None = None) -> DataFrame:
@@ -13,12 +15,13 @@ def with_row_index(df: DataFrame, order_by: list[str], name: str = "row_index",
     position inside its partition comes from ``monotonically_increasing_id``
     and each partition's offset from a per-partition count (one row per
     partition, so its size is bounded by the partition count).  The sorted
-    frame is checkpointed first so both uses see the same partitioning.
+    frame is written first so both uses see the same partitioning.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    sorted_df = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-                 .withColumn("_mid", F.monotonically_increasing_id())
-                 .checkpoint())
+    written = fresh_folder(df.sparkSession, "row-index")
+    (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+     .withColumn("_mid", F.monotonically_increasing_id()).write.parquet(written))
+    sorted_df = df.sparkSession.read.parquet(written)
     local = sorted_df.select(F.shiftright("_mid", 33).alias("_pid"),
                              (F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).alias("_pos"),
                              *df.columns)
@@ -64,14 +67,6 @@ def matrix_entries(rows: DataFrame, matrix_id: str, row_no: str, cells: Column,
         F.col("e.cell").alias("value"))
 
 
-def json_item_text(v: Column) -> Column:
-    """A parsed JSON item (variant) as text: strings unquoted, null as ``None``,
-    anything else as JSON text."""
-    return (F.when(F.is_variant_null(v), F.lit("None"))
-            .when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
-            .otherwise(F.to_json(v)))
-
-
 def normalize_nested(df: DataFrame, sep: str = ".") -> DataFrame:
     """Flatten nested structs into ``sep``-joined column names; arrays stay whole.
 

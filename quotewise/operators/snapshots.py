@@ -18,19 +18,20 @@ from quotewise.functions.status import typed_cells
 INSTRUMENT = ["symbol", "country"]
 
 
-def _inspect(named: DataFrame) -> DataFrame:
+def inspect_named_files(named: DataFrame) -> DataFrame:
+    """Files with a ``symbol`` of their own, plus their inspection ``doc`` and ``reason``."""
     inspected = named.withColumn("doc", inspect_document(F.col("content")))
     return inspected.withColumn("reason", rejection_reason(F.col("doc"), F.col("symbol")))
 
 
 def inspect_json_files(files: DataFrame) -> DataFrame:
     """Every ``.json`` file with path names, its inspection ``doc`` and ``reason``."""
-    return _inspect(with_path_names(files.where(F.col("path").endswith(".json"))))
+    return inspect_named_files(with_path_names(files.where(F.col("path").endswith(".json"))))
 
 
 def inspect_snapshot_files(files: DataFrame) -> DataFrame:
     """Files following the landing template, inspected, with ``reason``."""
-    return _inspect(snapshot_files(files))
+    return inspect_named_files(snapshot_files(files))
 
 
 def quarantine(files: DataFrame) -> DataFrame:

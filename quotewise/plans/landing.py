@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from quotewise.functions.documents import same_json
 from quotewise.functions.paths import snapshot_files, with_path_names
 from quotewise.operators import quotes as q
 from quotewise.operators import snapshots as s
@@ -16,8 +17,6 @@ from quotewise.session import fresh_folder, work_database
 from quotewise.sources.landing import land_documents, read_landed
 from quotewise.sources.tables import read_table
 
-DOC_RECORD = T.StructType([T.StructField("document", T.StringType())])
-
 
 def _files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "landed_files")
@@ -143,18 +142,17 @@ def land_documents_by_key(spark: SparkSession, base_dir: str, split: str = "2026
     replaces only the instruments it carries.
     """
     out = folder or fresh_folder(spark, "landing-by-key")
-    valid = _valid(spark, base_dir).join(
-        _files(spark, base_dir).select("path", "content"), "path")
+    files = _files(spark, base_dir).select("path", "content", F.col("content").alias("document"))
+    valid = s.valid_snapshots(files).select("country", "symbol", "run_date", "document")
     cut = F.to_date(F.lit(split))
     for part in (valid.where(F.col("run_date") < cut), valid.where(F.col("run_date") >= cut)):
-        newest = s.newest_per_instrument(part, ["content"])
-        land_documents(newest.select("country", "symbol", "run_date",
-                                     F.col("content").alias("document")),
-                       out, ["country", "symbol"])
-    record = T.StructType([T.StructField("run_date", T.DateType()),
-                           T.StructField("document", T.StringType())])
-    stored = read_landed(spark, out, ["country", "symbol"], record)
-    return stored.select("symbol", "country", "run_date")
+        land_documents(s.newest_per_instrument(part, ["document"]), out, ["country", "symbol"])
+    # A landed file holds the document alone; its digest leads back to the run date.
+    same = ["country", "symbol", F.sha2("document", 256).alias("digest")]
+    dated = valid.select(*same, "run_date").groupBy("country", "symbol", "digest").agg(
+        F.max("run_date").alias("run_date"))
+    stored = read_landed(spark, out, ["country", "symbol"]).select(*same)
+    return stored.join(dated, ["country", "symbol", "digest"]).select("symbol", "country", "run_date")
 
 
 def _watched_documents(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -165,24 +163,24 @@ def _watched_documents(spark: SparkSession, base_dir: str) -> tuple[DataFrame, D
     latest = q.restrict_to_watchlist(q.latest_quotes(quotes), watchlist)
     docs = snapshot_documents(q.attach_profile(latest, q.english_profiles(profiles)))
     rejects = q.missing_instruments(watchlist, quotes, profiles)
-    # The documents feed the landing write and the job's result; a reliable
-    # checkpoint computes them once and cuts the lineage for both.
-    return docs.checkpoint(), rejects
+    # The documents feed the landing write and the job's result; a written
+    # table computes them once and cuts the lineage for both.
+    written = fresh_folder(spark, "watched-documents")
+    docs.write.parquet(written)
+    return spark.read.parquet(written), rejects
 
 
 def ingest(docs: DataFrame, rejects: DataFrame, landing: str, rejects_folder: str,
            run_date: str) -> None:
-    """Land each document at ``run_date/country/symbol`` and write the rejects.
+    """Land each document at ``run_date/country/symbol.json``, then write the rejects.
 
-    A rerun for the same day replaces exactly the same key directories with
-    identical content; other days and instruments are untouched.
+    A rerun for the same day replaces exactly the same files with identical
+    content and that day's rejects as a whole; other days and instruments are
+    untouched.  The rejects come last, so their ``_SUCCESS`` file marks a
+    complete ingest.
     """
-    land_documents(docs.select(F.lit(run_date).alias("run_date"), "country", "symbol",
-                               "document"),
-                   landing, ["run_date", "country", "symbol"])
-    (rejects.withColumn("run_date", F.lit(run_date)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
-     .parquet(rejects_folder))
+    land_documents(docs, f"{landing}/{run_date}", ["country", "symbol"])
+    rejects.write.mode("overwrite").parquet(f"{rejects_folder}/run_date={run_date}")
 
 
 def ingest_latest_snapshots(spark: SparkSession, base_dir: str,
@@ -213,24 +211,30 @@ def verify_landing(spark: SparkSession, base_dir: str,
     docs, _ = _watched_documents(spark, base_dir)
     written = docs.select("country", "symbol", "document")
     land_documents(written, out, ["country", "symbol"])
-    stored = read_landed(spark, out, ["country", "symbol"], DOC_RECORD)
+    stored = read_landed(spark, out, ["country", "symbol"])
+    return compare_documents(written, stored)
+
+
+def compare_documents(written: DataFrame, stored: DataFrame) -> DataFrame:
+    """Status per instrument of two sets of documents, compared as parsed JSON."""
     both = written.alias("w").join(stored.alias("r"), ["country", "symbol"], "full_outer")
-    status = (F.when(F.col("r.document").isNull() & F.col("w.document").isNotNull(), "missing")
-              .when(F.col("w.document").isNull() & F.col("r.document").isNotNull(), "extra")
-              .when(F.col("w.document") == F.col("r.document"), "match")
-              .otherwise("differs"))
+    wrote, read = F.col("w.document"), F.col("r.document")
+    status = (F.when(read.isNull() & wrote.isNotNull(), "missing")
+              .when(wrote.isNull() & read.isNotNull(), "extra")
+              .when(same_json(wrote, read), "match").otherwise("differs"))
     return both.select("symbol", "country", status.alias("status"))
 
 
 def standardize(files: DataFrame, database: str) -> dict[str, str]:
     """Standardize landed files into curated, raw and quarantine tables.
 
-    One scan inspects every file with a declared record shape; the curated
-    table (typed snapshot rows) is replaced, the raw table keeps each valid
-    body as a nested record, and the quarantine table lists every invalid
-    ``.json`` file with its first failing check.  Returns the table names.
+    ``files`` holds path, symbol, country, run_date and content.  One scan
+    inspects every file; the curated table (typed snapshot rows) is replaced,
+    the raw table keeps each valid body as a nested record, and the quarantine
+    table lists every invalid file with its first failing check.  Returns the
+    table names.
     """
-    inspected = s.inspect_json_files(files).cache()
+    inspected = s.inspect_named_files(files).drop("content").cache()
     try:
         valid = inspected.where(F.col("reason").isNull() & F.col("run_date").isNotNull()) \
             .select("path", "symbol", "country", "run_date",
@@ -249,10 +253,10 @@ def standardize(files: DataFrame, database: str) -> dict[str, str]:
 
 def standardize_landed_documents(spark: SparkSession, base_dir: str,
                                  database: str | None = None) -> DataFrame:
-    """Standardize every landed file; return the curated table."""
+    """Standardize every landed ``.json`` file; return the curated table."""
     db = database or work_database(spark, "standardized")
-    names = standardize(_files(spark, base_dir).select("path", "content"), db)
-    return spark.table(names["curated"])
+    files = _files(spark, base_dir).select("path", "content").where(F.col("path").endswith(".json"))
+    return spark.table(standardize(with_path_names(files), db)["curated"])
 
 
 # Reference SQL (DuckDB dialect) over views named after the input tables.

@@ -1,17 +1,19 @@
 """The scheduled end-to-end run: ingest, standardize, publish.
 
-Every stage writes to folders under one run folder and marks completion
-with Spark's ``_SUCCESS`` file.  Resuming a stopped run skips completed
-stages and redoes the interrupted one; each stage overwrites whole key or
-version folders, so a resumed or repeated run lands, curates and publishes
-exactly the same documents -- none lost, none doubled.
+A run date has its own landed files, rejects and store version under the run
+folder.  The ingest and the store version are complete once their ``_SUCCESS``
+files exist, which Spark writes last; resuming a stopped run skips what is
+complete.  The catalog tables hold one run date at a time, so a run that has
+not published yet always standardizes its own files again.  Every step
+replaces whole files, tables or folders: a resumed or repeated run lands,
+curates and publishes exactly the same documents -- none lost, none doubled.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quotewise.functions.status import status_keys, status_values_json
 from quotewise.operators import publish as p
@@ -21,10 +23,6 @@ from quotewise.schemas import QUOTE_COLUMNS
 from quotewise.session import fresh_folder, work_database
 from quotewise.sources.landing import read_landed
 from quotewise.sources.tables import read_table
-from quotewise.streaming.versions import committed_versions
-
-DOC_RECORD = T.StructType([T.StructField("document", T.StringType())])
-LANDING_KEYS = ["run_date", "country", "symbol"]
 
 
 def _done(spark: SparkSession, folder: str) -> bool:
@@ -33,13 +31,11 @@ def _done(spark: SparkSession, folder: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
-def landed_as_files(spark: SparkSession, landing: str, run_date: str) -> DataFrame:
-    """A run's landed documents as (path, content), paths in landing-name form."""
-    docs = read_landed(spark, landing, LANDING_KEYS, DOC_RECORD).where(
-        F.col("run_date") == F.lit(run_date))
-    path = F.concat_ws("/", F.lit(landing.rstrip("/") + "/stocks"), "run_date", "country",
-                       F.concat(F.col("symbol"), F.lit(".json")))
-    return docs.select(path.alias("path"), F.col("document").alias("content"))
+def landed_files(spark: SparkSession, landing: str, run_date: str) -> DataFrame:
+    """A run's landed documents as path, symbol, country, run_date and content."""
+    docs = read_landed(spark, f"{landing}/{run_date}", ["country", "symbol"])
+    return docs.select("path", "symbol", "country", F.to_date(F.lit(run_date)).alias("run_date"),
+                       F.col("document").alias("content"))
 
 
 def patch_from_curated(curated: DataFrame) -> DataFrame:
@@ -55,18 +51,16 @@ def daily_refresh_run(spark: SparkSession, base_dir: str, run_folder: str, run_d
                       database: str) -> DataFrame:
     """Run (or resume) every stage for ``run_date``; return the new store."""
     landing, rejects = f"{run_folder}/landing", f"{run_folder}/rejects"
-    if not _done(spark, rejects):
+    published = f"{run_folder}/store/run_date={run_date}"
+    if not _done(spark, f"{rejects}/run_date={run_date}"):
         docs, missing = _watched_documents(spark, base_dir)
         ingest(docs, missing, landing, rejects, run_date)
-    curated = f"{database}.curated"
-    if not spark.catalog.tableExists(curated):
-        standardize(landed_as_files(spark, landing, run_date), database)
-    store_root = f"{run_folder}/store"
-    if not committed_versions(spark, store_root):
-        patch = patch_from_curated(spark.table(curated))
+    if not _done(spark, published):
+        names = standardize(landed_files(spark, landing, run_date), database)
+        patch = patch_from_curated(spark.table(names["curated"]))
         store = read_table(spark, base_dir, "published_store")
-        p.apply_patch(store, patch).write.mode("overwrite").parquet(f"{store_root}/v=0")
-    return spark.read.parquet(f"{store_root}/v=0").select("key", "doc", "source")
+        p.apply_patch(store, patch).write.mode("overwrite").parquet(published)
+    return spark.read.parquet(published).select("key", "doc", "source")
 
 
 def daily_refresh(spark: SparkSession, base_dir: str, run_date: str | None = None,

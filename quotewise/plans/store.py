@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from quotewise.functions.documents import document_items, document_members
 from quotewise.operators import publish as p
 from quotewise.operators import snapshots as s
-from quotewise.operators.reshape import json_item_text
 from quotewise.session import fresh_folder
 from quotewise.sources.tables import read_table
 
@@ -44,74 +41,13 @@ def store_patch_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.diff_patch(_store(spark, base_dir), _patch(spark, base_dir))
 
 
-def bundle_store_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One JSON object per country: store key -> document."""
-    country = F.regexp_extract(F.col("key"), r"@([^@]*)$", 1)
-    out = p.bundle(_store(spark, base_dir), country)
-    return out.select(F.col("group").alias("country"), "n_docs", "bundle")
-
-
-# One row per top-level member of an object document; member values stay
-# JSON text, nested arrays and objects whole.
-MEMBERS_SQL = """
-SELECT d.key, e.key AS name, to_json(e.value) AS value
-FROM {docs} d, LATERAL variant_explode(d.v) e
-WHERE schema_of_variant(d.v) LIKE 'OBJECT%'
-"""
-
-
 def map_to_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per top-level member of each object document."""
-    docs = _store(spark, base_dir).select("key", F.try_parse_json("doc").alias("v"))
-    return spark.sql(MEMBERS_SQL, docs=docs)
+    """One row per top-level member of each object document; nested values stay whole."""
+    members = _store(spark, base_dir).select("key", F.explode(document_members("doc")).alias("member"))
+    return members.select("key", "member.name", "member.value")
 
 
 def render_pipe_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document as one pipe-delimited line of its keys, elements or value."""
-    docs = (_store(spark, base_dir).where(F.col("doc").isNotNull())
-            .select("key", "doc", F.try_parse_json("doc").alias("v"))
-            .where(F.col("v").isNotNull()))
-    kind = F.schema_of_variant("v")
-    items = (F.when(kind.startswith("OBJECT"), F.json_object_keys("doc"))
-             .when(kind.startswith("ARRAY"),
-                   F.transform(F.variant_get("v", "$", "array<variant>"), json_item_text))
-             .otherwise(F.array(json_item_text(F.col("v")))))
-    return docs.select("key", s.pipe_line(items).alias("line"))
-
-
-class FolderStoreClient:
-    """A store client that keeps each key's document as a file in a folder.
-
-    Stands in for a hosted key-value store in tests and offline runs; writes
-    are whole-document replacements, so repeating them is harmless.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
-
-    def update(self, docs: dict) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        for key, doc in docs.items():
-            name = key.encode("utf-8").hex() + ".json"
-            tmp = os.path.join(self.folder, "." + name + ".tmp")
-            with open(tmp, "w", encoding="utf-8") as fh:
-                json.dump({"key": key, "doc": doc}, fh, ensure_ascii=False)
-            os.replace(tmp, os.path.join(self.folder, name))
-
-
-def deliver_store_patch(spark: SparkSession, base_dir: str,
-                        client_factory=None, folder: str | None = None) -> DataFrame:
-    """Send the publish patch to the store by key; return the delivered store.
-
-    By default delivers to a :class:`FolderStoreClient` under the checkpoint
-    root (a stand-in for the hosted store), then reads that store back with
-    the keys it already had.
-    """
-    target = folder or fresh_folder(spark, "delivered")
-    factory = client_factory or (lambda: FolderStoreClient(target))
-    patch = _patch(spark, base_dir)
-    p.deliver(patch, factory)
-    if client_factory is not None:
-        return patch.select("key", "doc")
-    delivered = spark.read.schema("key string, doc string").json(target)
-    return p.apply_patch(_store(spark, base_dir), delivered)
+    docs = _store(spark, base_dir).select("key", document_items("doc").alias("items"))
+    return docs.where(F.col("items").isNotNull()).select("key", s.pipe_line(F.col("items")).alias("line"))

@@ -1,41 +1,85 @@
 """The landing folder: where snapshot documents are written and read back.
 
-Documents are landed with Spark's partitioned writer, one directory per
-key (``run_date=.../country=.../symbol=...``), in dynamic partition
-overwrite mode: a landing replaces the directories of the keys it carries
-and leaves every other key untouched, and a rerun replaces the same
-directories with identical content.  Partition values are read back with a
-declared string schema, so symbols such as ``0012345`` keep their zeros.
+Each document is one file named by its key, such as
+``<run date>/<country>/<symbol>.json``, holding the document's own text.  The
+tasks that hold the documents write the files, under a temporary name that is
+then moved into place: a landing replaces the files of the keys it carries,
+leaves every other file untouched, and a repeated task or run writes identical
+files.  Names stay text, so symbols such as ``0012345`` keep their zeros.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+import re
+import uuid
+from collections.abc import Iterable
 
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-def land_documents(docs: DataFrame, folder: str, keys: list[str],
+# Characters that file systems or Spark's file listing treat specially.
+_SPECIAL = re.compile(r"[%/:]|^[._]")
+
+
+def file_name(text: str) -> str:
+    """A key value as a file or folder name; special characters become ``%XX``."""
+    return _SPECIAL.sub(lambda match: f"%{ord(match[0]):02X}", text)
+
+
+def _key_value(name: Column) -> Column:
+    """The key value that :func:`file_name` turned into ``name``."""
+    for char in "/:._%":
+        name = F.replace(name, F.lit(f"%{ord(char):02X}"), F.lit(char))
+    return name
+
+
+def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path in it."""
+    if folder.startswith("file:"):
+        folder = "/" + folder[len("file:"):].lstrip("/")
+    return fs.FileSystem.from_uri(folder)
+
+
+def land_documents(docs: DataFrame, folder: str, keys: list[str], document: str = "document",
                    writers: int | None = None) -> None:
-    """Write one record per key to ``folder``, replacing only those keys.
-
-    ``docs`` must hold one row per ``keys`` value; its other columns (the
-    document text and any metadata) form the record.  Rows are clustered by
-    key first, so each key directory receives exactly one file.  Writing
-    many small files is bound by per-file latency, so the write is spread
-    over ``writers`` tasks (default: twice the cluster's cores) with an
-    explicit count that adaptive execution does not coalesce away.
+    """Write each row's ``document`` to ``<folder>/<key>/.../<last key>.json``.
+
+    ``docs`` must hold one row per ``keys`` value, without nulls.  Writing many
+    small files is bound by per-file latency, so the rows are spread over
+    ``writers`` tasks (default: twice the cluster's cores) with an explicit
+    count that adaptive execution does not coalesce away.
     """
     n = writers or 2 * docs.sparkSession.sparkContext.defaultParallelism
-    (docs.repartition(n, *keys).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).json(folder))
-
-
-def read_landed(spark: SparkSession, folder: str, keys: list[str],
-                record: T.StructType) -> DataFrame:
-    """Read records written by :func:`land_documents`, keys as strings."""
-    schema = T.StructType(list(record.fields) +
-                          [T.StructField(k, T.StringType()) for k in keys])
-    return spark.read.schema(schema).json(folder)
+    home, path = _file_system(folder)
+    home.create_dir(path, recursive=True)
+
+    def write(rows: Iterable) -> None:
+        system, root = _file_system(folder)
+        made = set()
+        for row in rows:
+            *parents, name = [file_name(value) for value in row[:-1]]
+            parent = "/".join([root.rstrip("/"), *parents])
+            if parent not in made:
+                system.create_dir(parent, recursive=True)
+                made.add(parent)
+            partial = f"{parent}/.{uuid.uuid4().hex}.partial"
+            with system.open_output_stream(partial) as out:
+                out.write(row[-1].encode("utf-8"))
+            system.move(partial, f"{parent}/{name}.json")
+
+    texts = [F.col(key).cast("string") for key in keys]
+    docs.select(*texts, document).repartition(n, *keys).foreachPartition(write)
+
+
+def read_landed(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
+    """Files written by :func:`land_documents`: path, keys as text, document.
+
+    A folder without any file gives no rows.
+    """
+    files = read_landing_folder(spark, folder)
+    names = F.slice(F.split(F.regexp_replace("path", r"\.json$", ""), "/"), -len(keys), len(keys))
+    return files.select("path", *[_key_value(names[i]).alias(key) for i, key in enumerate(keys)],
+                        F.col("content").alias("document"))
 
 
 def read_landing_folder(spark: SparkSession, folder: str,

@@ -16,7 +16,6 @@ from quotewise.operators.reshape import matrix_entries, with_row_index
 from quotewise.plans.pairs import first_element_pairs, filter_pairs, walk_leaves
 from quotewise.session import fresh_folder, work_database
 from quotewise.sources.landing import land_documents, read_landed, read_landing_folder
-from pyspark.sql import types as T
 
 ROOT = "/data/landing/stocks"
 
@@ -116,12 +115,29 @@ def test_land_replaces_only_landed_keys(spark):
     land_documents(spark.createDataFrame([("x", "A", "a1"), ("x", "B", "b1"), ("jp", "0700", "z")],
                                          schema), folder, ["country", "symbol"])
     land_documents(spark.createDataFrame([("x", "A", "a2")], schema), folder, ["country", "symbol"])
-    record = T.StructType([T.StructField("document", T.StringType())])
     got = sorted((r["symbol"], r["document"])
-                 for r in read_landed(spark, folder, ["country", "symbol"], record).collect())
+                 for r in read_landed(spark, folder, ["country", "symbol"]).collect())
     assert got == [("0700", "z"), ("A", "a2"), ("B", "b1")]
 
 
+def test_landed_files_hold_the_text_under_the_key(spark, tmp_path):
+    names = ["BB.B", "_X", ".Y", "A/B", "C:D", "50%2F", "united states"]
+    docs = spark.createDataFrame([("2026-03-02", name, f"line\n{name} \u2028é") for name in names],
+                                 "day string, symbol string, document string")
+    for _ in range(2):
+        land_documents(docs, str(tmp_path), ["day", "symbol"])
+    assert (tmp_path / "2026-03-02" / "BB.B.json").read_text(encoding="utf-8") == "line\nBB.B \u2028é"
+    assert len([path for path in (tmp_path / "2026-03-02").iterdir() if path.suffix != ".crc"]) == len(names)
+    landed = read_landed(spark, str(tmp_path), ["day", "symbol"]).drop("path")
+    assert sorted(map(tuple, landed.collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_landing_nothing_reads_back_empty(spark, tmp_path):
+    schema = "symbol string, document string"
+    land_documents(spark.createDataFrame([], schema), str(tmp_path / "none"), ["symbol"])
+    assert read_landed(spark, str(tmp_path / "none"), ["symbol"]).count() == 0
+
+
 def test_read_landing_folder_reads_whole_files(spark, tmp_path):
     target = tmp_path / "stocks" / "2026-03-02" / "x"
     target.mkdir(parents=True)
@@ -151,6 +167,40 @@ def test_diff_ignores_member_order(spark):
     assert got == {"a": "unchanged", "b": "changed", "c": "new"}
 
 
+def test_diff_compares_numbers_by_value(spark):
+    pairs = [("1e2", "100", "unchanged"), ("[NaN]", "[NaN]", "unchanged"), ("7.50", "7.5", "unchanged"),
+             ('{"a": 1, "a": 2}', '{"a": 2}', "unchanged"), ("-0", "0.0", "unchanged"), ('"1"', "1", "changed"),
+             ("[1, 2]", "[2, 1]", "changed"), ("true", "1", "changed"), (None, "null", "changed"),
+             ("[" * 5000 + "]" * 5000, "[" * 5000 + " ]" * 5000, "unchanged")]
+    rows = [(str(n), *pair) for n, pair in enumerate(pairs)]
+    table = spark.createDataFrame(rows, "key string, old string, new string, change string")
+    got = publish.diff_patch(table.select("key", F.col("old").alias("doc")),
+                             table.select("key", F.col("new").alias("doc")))
+    assert dict(map(tuple, got.collect())) == {row[0]: row[3] for row in rows}
+
+
+def test_delivery_repeats_failed_batches(spark, tmp_path):
+    folder = str(tmp_path)
+
+    class Client:
+        """Fails the first update of each batch, after storing half of it."""
+
+        def __init__(self):
+            self.failed = False
+
+        def update(self, docs):
+            import os
+            for key, doc in list(docs.items())[:None if self.failed else 1]:
+                with open(os.path.join(folder, key), "w") as out:
+                    out.write(doc)
+            self.failed = not self.failed
+            if self.failed:
+                raise ConnectionError
+    patch = spark.createDataFrame([(f"k{n}", str(n)) for n in range(20)], "key string, doc string")
+    publish.deliver(patch, Client, batch_size=3, backoff=0)
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {f"k{n}": str(n) for n in range(20)}
+
+
 def test_matrix_entries_ignore_extra_cells(spark):
     rows = spark.createDataFrame([(1, 0, ["1", "2", "9"]), (1, 1, ["3", "4", "9"])],
                                  "m int, r int, cells array<string>")
@@ -192,11 +242,13 @@ def test_catalog_save_modes_and_union(spark):
     db = work_database(spark, "cat_test")
     first = spark.createDataFrame([("A", 1)], "s string, n int")
     second = spark.createDataFrame([("B", 2)], "s string, n int")
-    assert save_table_if_absent(first, f"{db}.t1")
-    assert not save_table_if_absent(second, f"{db}.t1")
+    assert save_table_if_absent(spark, first, f"{db}.t1")
+    assert not save_table_if_absent(spark, second, f"{db}.t1")
     assert [tuple(r) for r in spark.table(f"{db}.t1").collect()] == [("A", 1)]
     root = fresh_folder(spark, "replace")
     replace_table(first, f"{db}.t2", root)
+    replace_table(second, f"{db}.t2", root)
+    assert [tuple(r) for r in spark.table(f"{db}.t2").collect()] == [("B", 2)]
     replace_table(second.withColumn("extra", F.lit("e")), f"{db}.t2", root)
     assert [tuple(r) for r in spark.table(f"{db}.t2").collect()] == [("B", 2, "e")]
     first.createOrReplaceTempView("not_a_table")
@@ -204,6 +256,15 @@ def test_catalog_save_modes_and_union(spark):
     assert names == {"t1", "t2"}
 
 
+def test_lists_and_pandas_frames_become_tables(spark):
+    import pandas as pd
+    db = work_database(spark, "local_rows")
+    assert save_table_if_absent(spark, [("A", 1)], f"{db}.listed", "s string, n int")
+    assert save_table_if_absent(spark, pd.DataFrame({"s": ["B"], "n": [2]}), f"{db}.framed")
+    assert [tuple(r) for r in spark.table(f"{db}.listed").collect()] == [("A", 1)]
+    assert [tuple(r) for r in spark.table(f"{db}.framed").collect()] == [("B", 2)]
+
+
 def test_normalize_nested_keeps_arrays_whole(spark):
     from quotewise.operators.reshape import normalize_nested
     df = spark.createDataFrame([({"b": 1, "c": [1, 2]}, "x")],
@@ -231,3 +292,6 @@ def test_read_tables_tags_rows_by_table(spark):
     spark.createDataFrame([(9, 9.0)], "n int, x double").createOrReplaceTempView("t_view")
     got = sorted(tuple(r) for r in read_tables(spark, db, "n int, x double").collect())
     assert got == [(0, 0.0, "t_0"), (1, 1.0, "t_1"), (2, 2.0, "t_2")]
+    spark.createDataFrame([(7, 7.0)], "n int, x double").write.partitionBy("n").saveAsTable(f"{db}.t_split")
+    tables = read_tables(spark, db, "n int, x double").select("n", "x", "table_name")
+    assert sorted(map(tuple, tables.collect())) == [*got, (7, 7.0, "t_split")]
