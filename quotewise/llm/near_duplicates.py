@@ -122,11 +122,11 @@ def may_match(left: Column, right: Column, n_left: Column, n_right: Column) -> C
     return (100 + MIN_PERCENT) * differing <= (100 - MIN_PERCENT) * (n_left + n_right)
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets reach the threshold.
+def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full shingle ``sets`` reach the threshold.
 
-    Pairs and their documents grow with the corpus, so these joins always sort
-    and merge instead of broadcasting.
+    Pairs and sets grow with the corpus, so these joins always sort and merge
+    instead of broadcasting.
     """
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
@@ -135,9 +135,6 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> Data
     likely = stored(pairs.join(side("a"), "a").join(side("b"), "b").filter(100 * small >= MIN_PERCENT * large).filter(
         estimated_similarity(F.col("r_a"), F.col("r_b"), F.col("n_a"), F.col("n_b"))
         >= MIN_PERCENT / 100 - ESTIMATE_MARGIN).select("a", "b"), "likely-pairs")
-    wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    sets = stored(documents.join(wanted.hint("merge"), "node", "left_semi").mapInArrow(
-        _shingles("node", "text"), "node long, shingles array<long>"), "shingle-sets")
     shared = F.size(F.array_intersect("s_a", "s_b"))
     return likely.hint("merge").join(sets.toDF("b", "s_b"), "b").hint("merge").join(sets.toDF("a", "s_a"), "a").filter(
         100 * shared >= MIN_PERCENT * (F.size("s_a") + F.size("s_b") - shared)).select("a", "b")
@@ -168,8 +165,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     centres = stored(banded.groupBy("band", "hash").agg(
         F.min("node").alias("centre"), F.count("*").alias("members")).filter("members > 1"), "buckets")
     members = stored(banded.join(centres, ["band", "hash"]), "bucket-members")
+    # Both searches for links compare these sets, so texts are shuffled once.
+    paired = members.select("node").distinct()
+    sets = stored(documents.join(paired.hint("merge"), "node", "left_semi").mapInArrow(
+        _shingles("node", "text"), "node long, shingles array<long>"), "shingle-sets")
     links = stored(_confirmed(members.filter("node <> centre").select(
-        F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), nodes, documents), "links")
+        F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), nodes, sets), "links")
     found = connected_components(links)
 
     placed = stored(members.filter("members > 2").join(found, "node", "left").select(
@@ -187,7 +188,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         "own <> component and x <> centre").filter(
         may_match(F.col("parities_x"), F.col("parities"), F.col("n_x"), F.col("n_shingles"))).select(
         F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-    more = stored(_confirmed(rest, nodes, documents), "links")
+    more = stored(_confirmed(rest, nodes, sets), "links")
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
