@@ -102,7 +102,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str)
     Outputs of batch ``n`` go to folders named by ``n``, rebuilt whole on a
     replay, so replaying a batch changes nothing.
     """
-    inspected = s.inspect_json_files(batch.select("path", "content")).cache()
+    inspected = s.inspect_json_files(batch.select("path", "content")).drop("content").cache()
     try:
         (inspected.where(F.col("reason").isNotNull()).select("path", "symbol", "reason")
          .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
