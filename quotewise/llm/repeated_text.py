@@ -1,9 +1,11 @@
-"""Repeated passages by hashing lines and the sentences in them.
+"""Repeated passages by hashing lines, sentences and the parts of long ones.
 
 Units are compared by a digest of their words, without case, spacing and
-closing punctuation.  The earliest occurrence of a digest, by document id and
-place, is kept.  Later ones go if enough of them follow each other, so that a
-passage is found wherever it starts while single short lines stay.
+closing punctuation.  Short units are compared together with their neighbours.
+Where no sentence ends for a while, the words themselves decide where a unit
+does, so both copies of a passage are parted alike wherever they start.  The
+earliest occurrence of a digest, by document id and place, is kept.  Later ones
+go if enough of them follow each other, so that single short lines stay.
 """
 
 from __future__ import annotations
@@ -17,22 +19,52 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from quotewise.llm.storage import stored
 from quotewise.llm.words import hash_spans, mix, text_blocks, text_bytes, word_bounds
 
-#: Words from which a unit counts, and words that repeated neighbours must have together to go.
+#: Words that are compared together at least, and words that repeated neighbours must have together to go.
 UNIT_WORDS, PASSAGE_WORDS = 5, 15
 
+#: Among so many words in a row, at least one ends a unit; a power of two.
+LONGEST = 16
+
 _CLOSING = np.zeros(256, bool)
 _CLOSING[list(b".!?,;:")] = True
 _ENDING = np.zeros(256, bool)
 _ENDING[list(b".!?")] = True
-_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+
+_FACTOR = 0xD6E8FEB86659FD93
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    out = np.full(count, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+def _ends_by_words(hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """``last`` and further unit ends wherever :data:`LONGEST` words in a row have none.
+
+    There the word goes whose hash, taken with the next word's, is the least.
+    """
+    value = (mix(hashes[:-1] * np.uint64(_FACTOR) + hashes[1:]) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    value = np.where(last, np.uint32(0), np.append(value, np.uint32(0)))
+    edge = np.zeros(LONGEST - 1, np.uint32)
+    least = np.concatenate([edge, value, edge])
+    for reduce in (np.minimum, np.maximum):
+        width = 1
+        while width < LONGEST:
+            least = reduce(least[:-width], least[width:])
+            width *= 2
+    return least == value
 
 
 def text_units(column: pa.Array) -> dict[str, np.ndarray]:
-    """The units of a string column: row, place in the text, digest, words, first and end character."""
+    """What is compared of a string column: row, digest, and where it lies.
+
+    ``place`` and ``stop`` count words, ``start`` and ``end`` characters.
+    """
     data, bounds = text_bytes(column)
     starts, ends, words = word_bounds(data, bounds)
     if not len(starts):
-        return {name: np.zeros(0, np.int64) for name in ("row", "place", "digest", "words", "start", "end")}
+        return {name: np.zeros(0, np.int64) for name in ("row", "digest", "place", "stop", "start", "end")}
     stripped = ends.copy()
     while (closing := _CLOSING[data[stripped - 1]] & (stripped - 1 > starts)).any():
         stripped[closing] -= 1
@@ -41,29 +73,36 @@ def text_units(column: pa.Array) -> dict[str, np.ndarray]:
     last = _ENDING[data[ends - 1]]
     last[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
     last[words[1:][words[1:] > words[:-1]] - 1] = True
-    to = np.flatnonzero(last) + 1
+    to = np.flatnonzero(_ends_by_words(hashes, last)) + 1
     begin = np.concatenate([[0], to[:-1]])
-    powers = np.ones(len(hashes), np.uint64)
-    place = np.arange(len(hashes)) - np.repeat(begin, to - begin)
-    for bit in range(int(place.max()).bit_length()):  # _FACTOR ** place, by squaring
-        power = np.uint64(pow(int(_FACTOR), 1 << bit, 1 << 64))
-        powers[place >> bit & 1 == 1] *= power
-    digest = mix(np.add.reduceat(hashes * powers, begin) + (to - begin).astype(np.uint64))
+
+    # Each unit goes with as many that follow, and as many before it, as make up the least length.
+    unit = np.arange(len(to))
+    following = np.searchsorted(to, begin + UNIT_WORDS)
+    preceding = np.searchsorted(begin, to - UNIT_WORDS, side="right") - 1
+    left, right = np.concatenate([unit, preceding]), np.concatenate([following, unit])
+    inside = (left >= 0) & (right < len(to))
+    left, right = np.divmod(np.unique(left[inside] * len(to) + right[inside]), len(to))
     row = np.searchsorted(words, begin, side="right") - 1
+    whole = row[left] == row[right]
+    row, begin, to = row[left[whole]], begin[left[whole]], to[right[whole]]
+
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_FACTOR, len(hashes)))])
+    inverse = _powers(pow(_FACTOR, -1, 1 << 64), len(hashes))
+    digest = mix((sums[to] - sums[begin]) * inverse[begin] + (to - begin).astype(np.uint64))
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    first = characters[bounds[row]]
-    unit = np.arange(len(row)) - np.searchsorted(row, row)
-    return {"row": row, "place": unit, "digest": digest.view(np.int64), "words": to - begin,
+    first, origin = characters[bounds[row]], words[row]
+    return {"row": row, "digest": digest.view(np.int64), "place": begin - origin, "stop": to - origin,
             "start": characters[starts[begin]] - first, "end": characters[ends[to - 1]] - first}
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_blocks(batches, "text"):
         units = text_units(batch.column("text"))
-        columns = [pa.array(units[name].astype(np.int32)) for name in ("place", "words", "start", "end")]
+        columns = [pa.array(units[name].astype(np.int32)) for name in ("place", "stop", "start", "end")]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(units["row"])), pa.array(units["digest"]), *columns],
-            ["doc_id", "digest", "place", "words", "start", "end"])
+            ["doc_id", "digest", "place", "stop", "start", "end"])
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -75,19 +114,22 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     are left alone.  Rows that repeat an id and its text count once.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
-    units = texts.mapInArrow(_units, "doc_id long, digest long, place int, words int, start int, end int")
+    units = texts.mapInArrow(_units, "doc_id long, digest long, place int, stop int, start int, end int")
     firsts = stored(units.groupBy("digest").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).filter("n > 1").select(
         "digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.place").alias("first_place")), "first-units")
     later = units.join(firsts.hint("merge"), "digest").filter(
         "doc_id <> first_doc_id or place <> first_place").drop("digest", "first_place").distinct()
-    by_document = Window.partitionBy("doc_id").orderBy("place")
-    runs = later.withColumn("run", F.col("place") - F.dense_rank().over(by_document))
+    by_document = Window.partitionBy("doc_id").orderBy("place", "stop", "first_doc_id")
+    reached = F.max("stop").over(by_document.rowsBetween(Window.unboundedPreceding, -1))
+    runs = later.withColumn("fresh", F.when(F.col("place") <= reached, 0).otherwise(1)).withColumn(
+        "run", F.sum("fresh").over(by_document.rowsBetween(Window.unboundedPreceding, 0)))
+    length = F.max("stop") - F.min("place")
     return runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
-        F.sum(F.when(F.col("words") >= UNIT_WORDS, F.col("words")).otherwise(0)).alias("counted"),
-        F.min_by("first_doc_id", "place").alias("first_doc_id")).filter(
-        F.col("counted") >= PASSAGE_WORDS).select("doc_id", "start", "end", "n_words", "first_doc_id")
+        F.min("start").alias("start"), F.max("end").alias("end"), length.alias("n_words"),
+        F.min_by("first_doc_id", F.struct("place", "stop")).alias("first_doc_id")).filter(
+        F.col("n_words") >= PASSAGE_WORDS).select(
+        "doc_id", "start", "end", "n_words", "first_doc_id")
 
 
 def without_spans(text: Column, spans: Column) -> Column:
