@@ -25,9 +25,12 @@ KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 SUSPECT_BITS = {"hexadecimal": 3.0, "mixed": 3.6}
 
-#: Strings with these forms are never suspect: identifiers, placeholders and paths.
-ALLOWED = (r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|example|placeholder|changeme|dummy|xxxx"
-           r"|^[a-z]+([/_-][a-z0-9]+)+$|^[^0-9]+$|^[0-9_=/+-]+$")
+#: What slugs, paths and names consist of: words in one case or with a capital, numbers, and short words with a number.
+_PART = r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[a-z]{1,9}[0-9]{1,3})"
+
+#: Strings with these forms are never suspect: identifiers, placeholders, words, slugs and paths.
+ALLOWED = (r"(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|example|placeholder|changeme|dummy|xxxx)"
+           rf"|^[/_=+-]*+(?:{_PART}(?:[/_=+-]++|$))++$|^[0-9_=/+-]+$")
 
 REDACTED = "[secret]"
 
