@@ -86,7 +86,7 @@ def highest_entropy(value: Column) -> Column:
 
 
 def _suspect(value: Column) -> Column:
-    bits = F.when(value.rlike("^[0-9a-f]+$"), SUSPECT_BITS["hexadecimal"]).otherwise(SUSPECT_BITS["mixed"])
+    bits = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), SUSPECT_BITS["hexadecimal"]).otherwise(SUSPECT_BITS["mixed"])
     return ~value.rlike(ALLOWED) & (highest_entropy(value) >= bits)
 
 
