@@ -63,10 +63,12 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_blocks(batches, "text"):
         words, bounds = hash_words(batch.column("text"))
         lists = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        seeds = [np.unique(hash_runs(w, MIN_TILE), return_counts=True) for w in lists]
         yield pa.RecordBatch.from_arrays(
             [batch.column("item_id"), pa.array([w.view(np.int64) for w in lists], pa.list_(pa.int64())),
-             pa.array([np.unique(hash_runs(w, MIN_TILE)).view(np.int64) for w in lists], pa.list_(pa.int64()))],
-            ["item_id", "item_words", "seeds"])
+             pa.array([seed.view(np.int64) for seed, _ in seeds], pa.list_(pa.int64())),
+             pa.array([times for _, times in seeds], pa.list_(pa.int64()))],
+            ["item_id", "item_words", "seeds", "times"])
 
 
 def _seeded(known: bytes):
@@ -113,8 +115,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: fl
     repeat an id are tested one by one and the highest coverage counts.
     """
     items = benchmark.select("item_id", "text").filter("item_id is not null").mapInArrow(
-        _items, "item_id long, item_words array<long>, seeds array<long>").filter("size(seeds) > 0")
-    seeds = items.select("item_id", F.size("item_words").alias("n_words"), F.explode("seeds").alias("seed")).distinct()
+        _items, "item_id long, item_words array<long>, seeds array<long>, times array<long>").filter("size(seeds) > 0")
+    seeds = items.select("item_id", F.size("item_words").alias("n_words"), F.explode(F.arrays_zip(
+        F.col("seeds").alias("seed"), F.col("times").alias("times"))).alias("at")).select(
+        "item_id", "n_words", "at.seed", "at.times").distinct()
     slots = seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("slot")).distinct()
     present = np.zeros(1 << FILTER_BITS, np.uint8)
     for row in slots.groupBy((F.col("slot") / 65536).cast("int")).agg(F.collect_list("slot").alias("slots")).toLocalIterator():
@@ -122,9 +126,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: fl
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     seeded = texts.mapInArrow(_seeded(np.packbits(present).tobytes()), "doc_id long, doc_words array<long>, seeds array<long>")
-    # A tile of n words holds n - 4 seeds, so c seeds cover 5 c words at most.
+    # A tile of n words holds n - 4 seeds, so seeds at c places of the item cover 5 c of its words at most.
     pairs = seeded.withColumn("seed", F.explode("seeds")).select("doc_id", "seed").distinct().join(seeds, "seed").groupBy(
-        "doc_id", "item_id").agg(F.count("*").alias("shared"), F.max("n_words").alias("n_words")).filter(
+        "doc_id", "item_id").agg(F.sum("times").alias("shared"), F.max("n_words").alias("n_words")).filter(
         F.col("shared") * MIN_TILE >= F.col("n_words") * min_coverage)
     tiled = pairs.join(seeded.select("doc_id", "doc_words"), "doc_id").join(items.select("item_id", "item_words"), "item_id")
     return tiled.select("doc_id", "item_id", "doc_words", "item_words").mapInArrow(
