@@ -28,9 +28,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = contamination.benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item.
+
+    Texts are tested and removed by their own digest, so rows without an id are tested too.
+    """
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    leaks = contamination.benchmark_leaks(keyed.select(F.col("_text_key").alias("doc_id"), "text"),
+                                          spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_text_key")).distinct(), "_text_key", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
