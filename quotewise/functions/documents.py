@@ -15,7 +15,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
-from quotewise.functions.json_text import FAILED, Object, clean, dump, parse
+from quotewise.functions.json_text import FAILED, Object, clean, dump, flat_members, parse
 
 INSPECTION = T.StructType([
     T.StructField("parsed", T.BooleanType()),
@@ -154,6 +154,19 @@ def document_members(text: pd.Series) -> pd.Series:
     return pd.Series([members(parse(doc)) for doc in text], dtype=object)
 
 
+@F.pandas_udf(T.ArrayType(MEMBER))
+def flattened_members(text: pd.Series) -> pd.Series:
+    """Dotted name and JSON text of each member at any depth; null unless an object.
+
+    Nested objects are replaced by their members; arrays stay whole.
+    """
+    def members(doc) -> list[dict] | None:
+        if not isinstance(doc, Object):
+            return None
+        return [{"name": clean(name), "value": dump(value)} for name, value in flat_members(doc)]
+    return pd.Series([members(parse(doc)) for doc in text], dtype=object)
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def document_items(text: pd.Series) -> pd.Series:
     """An object's member names, an array's elements or the scalar itself, as text.

@@ -23,10 +23,19 @@ FAILED = object()
 
 _TOKEN = re.compile(
     r'[ \t\n\r]*(?:([{}\[\],:])|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")'
-    r'|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)|(true|false|null))')
+    r'|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN)|(true|false|null))')
 _WORDS = {"true": True, "false": False, "null": None}
 _SURROGATE = re.compile("[\ud800-\udfff]")
-_DECODER = dict(object_pairs_hook=Object, parse_float=Number, parse_int=Number, parse_constant=Number)
+
+
+def _constant(token: str) -> Number:
+    """A bare NaN counts as a number; infinities don't."""
+    if token != "NaN":
+        raise ValueError(token)
+    return Number(token)
+
+
+_DECODER = dict(object_pairs_hook=Object, parse_float=Number, parse_int=Number, parse_constant=_constant)
 
 
 def _parse_deep(text: str):
@@ -138,6 +147,20 @@ def dump(value, canonical: bool = False) -> str:
     return "".join(out)
 
 
+def flat_members(value: Object) -> Iterator[tuple[str, object]]:
+    """Name and value of every member that isn't an object itself, names joined by dots across levels.
+
+    Arrays stay whole, and of repeated members in one object the last counts.
+    """
+    todo = list(reversed(dict(value).items()))
+    while todo:
+        name, member = todo.pop()
+        if isinstance(member, Object):
+            todo += [(f"{name}.{inner}", item) for inner, item in reversed(dict(member).items())]
+        else:
+            yield name, member
+
+
 def leaves(value) -> Iterator[tuple[str, int, object]]:
     """Path, depth and value of every scalar and empty container; the last of repeated members counts."""
     todo = [("$", 0, value)]

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, functions as F
 
 from quotewise.functions.documents import same_json
+from quotewise.operators.replies import failed_call, settle
 
 
 def apply_patch(store: DataFrame, patch: DataFrame) -> DataFrame:
@@ -65,3 +66,19 @@ def _send_with_retry(client, batch: dict, attempts: int, backoff: float) -> None
             if attempt == attempts - 1:
                 raise
             time.sleep(backoff * (2 ** attempt))
+
+
+def delivery_ledger(patch: DataFrame, replies: DataFrame) -> DataFrame:
+    """What became of each key of ``patch``, given the store's answers to its writes.
+
+    ``state`` is ``written`` once any write was accepted, ``resend`` if there
+    was no lasting answer (none at all, a time-out, an overload) and
+    ``refused`` if the store turned the document down.  Writes replace whole
+    documents, so sending the keys to resend again changes nothing else.
+    Answers to keys outside the patch are ignored.
+    """
+    ledger = settle(patch.select("key"), replies, ["key"], failed_call(F.col("status")))
+    state = (F.when(F.col("outcome") == "answered", "written")
+             .when(F.col("outcome").isin("no_answer", "timed_out", "status_429") | F.col("outcome").startswith("status_5"), "resend")
+             .otherwise("refused"))
+    return ledger.select("key", state.alias("state"), "outcome", "answers", "replied_at")

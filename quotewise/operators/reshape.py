@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, Window
+import json
 
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, Window
+
+from quotewise.functions.documents import flattened_members
 from quotewise.session import fresh_folder
 
 
@@ -67,6 +71,33 @@ def matrix_entries(rows: DataFrame, matrix_id: str, row_no: str, cells: Column,
         F.col("e.cell").alias("value"))
 
 
+def record_documents(spark: SparkSession, records: list | pd.DataFrame) -> DataFrame:
+    """One JSON document for each record of a list or pandas frame: ``path`` (its place) and ``content``.
+
+    Records may nest lists and mappings of any layout; other values than
+    text, numbers and booleans are written as text.
+    """
+    if isinstance(records, pd.DataFrame):
+        records = records.to_dict("records")
+
+    def plain(value):
+        return value.tolist() if hasattr(value, "tolist") else str(value)
+    rows = [(str(place), json.dumps(record, default=plain)) for place, record in enumerate(records)]
+    return spark.createDataFrame(rows, "path string, content string")
+
+
+def flatten_documents(documents: DataFrame) -> DataFrame:
+    """``path``, ``column`` and ``value`` of every member of the JSON objects in ``content``.
+
+    No schema is needed: a nested object is replaced by its members, at any
+    depth, and ``column`` joins their names by dots.  Arrays stay whole and
+    ``value`` is JSON text.  Different members whose dotted names are equal
+    keep a row each.  Contents that aren't one JSON object give no rows.
+    """
+    members = documents.select("path", F.explode(flattened_members("content")).alias("member"))
+    return members.select("path", F.col("member.name").alias("column"), F.col("member.value").alias("value"))
+
+
 def normalize_nested(df: DataFrame, sep: str = ".") -> DataFrame:
     """Flatten nested structs into ``sep``-joined column names; arrays stay whole.
 

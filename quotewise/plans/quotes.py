@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from quotewise.functions.documents import json_string
 from quotewise.functions.status import (snapshot_document, status_keys, status_values,
                                         status_values_json, typed_cells)
 from quotewise.operators import quotes as q
@@ -135,11 +136,14 @@ def unpack_status_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def rows_to_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each latest quote as one JSON object; null fields are left out."""
     latest = _latest(spark, base_dir)
-    body = F.struct("symbol", "country",
-                    F.date_format("trade_date", "yyyy-MM-dd").alias("trade_date"),
-                    *QUOTE_COLUMNS)
+    texts = {"symbol": json_string(F.col("symbol")), "country": json_string(F.col("country")),
+             "trade_date": json_string(F.date_format("trade_date", "yyyy-MM-dd")),
+             "currency": json_string(F.col("currency"))}
+    # Numbers are written here because Spark's own JSON writer puts NaN in quotes.
+    members = [F.when(F.col(name).isNotNull(), F.concat(F.lit(f'"{name}": '), texts.get(name, F.col(name).cast("string"))))
+               for name in ["symbol", "country", "trade_date", *QUOTE_COLUMNS]]
     return latest.select("symbol", "country",
-                         F.to_json(body, {"ignoreNullFields": "true"}).alias("json"))
+                         F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}")).alias("json"))
 
 
 def snapshot_documents(latest_with_profile: DataFrame) -> DataFrame:

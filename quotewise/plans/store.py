@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from quotewise.functions.documents import document_items, document_members
 from quotewise.operators import publish as p
 from quotewise.operators import snapshots as s
+from quotewise.operators.catalog import saved_result
 from quotewise.session import fresh_folder
 from quotewise.sources.tables import read_table
 
@@ -41,6 +42,12 @@ def store_patch_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.diff_patch(_store(spark, base_dir), _patch(spark, base_dir))
 
 
+def deliver_store_patch(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """What became of every document of the patch sent to the hosted store, saved as a ledger table."""
+    ledger = p.delivery_ledger(_patch(spark, base_dir), read_table(spark, base_dir, "store_replies"))
+    return saved_result(ledger, "delivery", table)
+
+
 def map_to_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per top-level member of each object document; nested values stay whole."""
     members = _store(spark, base_dir).select("key", F.explode(document_members("doc")).alias("member"))

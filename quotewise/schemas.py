@@ -60,6 +60,33 @@ PUBLISHED_STORE = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
+PROVIDER_REPLIES = T.StructType([
+    T.StructField("reply_id", T.LongType()),
+    T.StructField("request", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("status", T.LongType()),
+    T.StructField("replied_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
+LISTING_REPLIES = T.StructType([
+    T.StructField("reply_id", T.LongType()),
+    T.StructField("run_at", T.TimestampType()),
+    T.StructField("time_utc_offset", T.LongType()),
+    T.StructField("lang_id", T.LongType()),
+    T.StructField("status", T.LongType()),
+    T.StructField("replied_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
+STORE_REPLIES = T.StructType([
+    T.StructField("reply_id", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("status", T.LongType()),
+    T.StructField("replied_at", T.TimestampType()),
+])
+
 TABLES = {
     "watchlist": WATCHLIST,
     "quote_history": QUOTE_HISTORY,
@@ -67,6 +94,9 @@ TABLES = {
     "landed_files": LANDED_FILES,
     "pair_listings": PAIR_LISTINGS,
     "published_store": PUBLISHED_STORE,
+    "provider_replies": PROVIDER_REPLIES,
+    "listing_replies": LISTING_REPLIES,
+    "store_replies": STORE_REPLIES,
 }
 
 # The snapshot document as the quote step writes it: one root key, the

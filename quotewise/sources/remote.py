@@ -1,148 +1,63 @@
 """Calls to remote services from the executors, with bounded retries.
 
-The quote provider and the pair-listing service are reached through clients
-built on each executor by an injected factory.  Calls are spread over the
-partitions of the request frame (the partition count caps concurrency);
-each call is retried with exponential backoff, and a call that still fails
-becomes a row with ``error`` set instead of stopping the other instruments.
-Calls are idempotent reads, so a retried task changes nothing.
+Every call leaves a reply row, failed ones included, so a run can be settled,
+audited and resumed from the replies alone.  Calls are spread over the
+partitions of the request frame, whose number caps how many run at a time.
+A task may run twice, so only calls that may be repeated belong here: reads,
+and writes that replace whole documents.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import datetime as dt
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-HISTORY_ROWS = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("country", T.StringType()),
-    T.StructField("trade_date", T.DateType()), T.StructField("open", T.DoubleType()),
-    T.StructField("high", T.DoubleType()), T.StructField("low", T.DoubleType()),
-    T.StructField("close", T.DoubleType()), T.StructField("volume", T.LongType()),
-    T.StructField("currency", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("error", T.StringType()),
-])
+REPLY_FIELDS = [T.StructField("status", T.LongType()), T.StructField("replied_at", T.TimestampType()),
+                T.StructField("body", T.StringType())]
 
-PROFILE_ROWS = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("country", T.StringType()),
-    T.StructField("language", T.StringType()), T.StructField("description", T.StringType()),
-    T.StructField("fetched_at", T.TimestampType()), T.StructField("error", T.StringType()),
-])
+Client = Callable[[dict], tuple[int, str | None]]
 
-PAIR_REPLIES = T.StructType([
-    T.StructField("response_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("body", T.StringType()), T.StructField("error", T.StringType()),
-])
 
-BAR_FIELDS = ["trade_date", "open", "high", "low", "close", "volume", "currency"]
+def _worth_repeating(status: int | None) -> bool:
+    return status is None or status == 429 or status >= 500
 
 
-def with_retries(call: Callable[[], object], attempts: int = 3, backoff: float = 0.5):
-    """Run ``call``; on failure retry up to ``attempts`` times in all."""
-    for attempt in range(attempts):
-        try:
-            return call()
-        except Exception:
-            if attempt == attempts - 1:
-                raise
-            time.sleep(backoff * (2 ** attempt))
+def call_service(requests: DataFrame, client_factory: Callable[[], Client], attempts: int = 3, backoff: float = 0.5,
+                 partitions: int | None = None) -> DataFrame:
+    """Send each row of ``requests`` to a service; return its columns with a row for each answer.
 
+    ``client_factory`` builds a client on each executor.  The client takes the
+    request as a dict and returns status and text; an ``OSError`` counts as a
+    call without an answer, with a null status.  Calls without an answer, with
+    status 429 or from 500 on are repeated after a growing pause.
 
-def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-
-
-def _spread(df: DataFrame, partitions: int | None) -> DataFrame:
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n)
-
-
-def fetch_history(watchlist: DataFrame, provider_factory: Callable[[], object],
-                  partitions: int | None = None, attempts: int = 3,
-                  backoff: float = 0.5) -> DataFrame:
-    """Recent daily bars of every listed instrument, one reply per instrument.
-
-    The provider's ``recent_history(symbol, country)`` returns a frame with
-    columns trade_date, open, high, low, close, volume, currency in
-    ascending date order.  Adds ``fetch_id`` (a hash of the instrument and
-    fetch time).
-    """
-    def fetch(batches):
-        provider = provider_factory()
-        for pdf in batches:
-            parts = []
-            for symbol, country in zip(pdf["symbol"], pdf["country"]):
-                fetched_at = _now()
-                try:
-                    bars = with_retries(lambda: provider.recent_history(symbol, country),
-                                        attempts, backoff)
-                    part = pd.DataFrame(bars, columns=BAR_FIELDS)
-                    part = part.assign(symbol=symbol, country=country, fetched_at=fetched_at,
-                                       error=None)
-                except Exception as exc:
-                    part = pd.DataFrame([{"symbol": symbol, "country": country,
-                                          "fetched_at": fetched_at, "error": repr(exc)}])
-                parts.append(part)
-            if parts:
-                yield pd.concat(parts, ignore_index=True).reindex(
-                    columns=[f.name for f in HISTORY_ROWS.fields])
-    instruments = _spread(watchlist.select("symbol", "country").distinct(), partitions)
-    replies = instruments.mapInPandas(fetch, HISTORY_ROWS)
-    return replies.withColumn("fetch_id", F.xxhash64("symbol", "country", "fetched_at"))
-
-
-def fetch_profiles(watchlist: DataFrame, provider_factory: Callable[[], object],
-                   language: str = "english", partitions: int | None = None,
-                   attempts: int = 3, backoff: float = 0.5) -> DataFrame:
-    """Company profile of every listed instrument in ``language``.
-
-    The provider's ``company_profile(symbol, country, language)`` returns a
-    mapping whose ``desc`` member is the description.
+    Adds ``reply_id``, ``status``, ``replied_at`` and ``body``.  Save the result
+    before using it: each action on this frame calls the service again.
     """
-    def fetch(batches):
-        provider = provider_factory()
-        for pdf in batches:
-            rows = []
-            for symbol, country in zip(pdf["symbol"], pdf["country"]):
-                row = {"symbol": symbol, "country": country, "language": language,
-                       "fetched_at": _now(), "description": None, "error": None}
-                try:
-                    profile = with_retries(
-                        lambda: provider.company_profile(symbol, country, language),
-                        attempts, backoff)
-                    row["description"] = (profile or {}).get("desc")
-                except Exception as exc:
-                    row["error"] = repr(exc)
-                rows.append(row)
-            if rows:
-                yield pd.DataFrame(rows, columns=[f.name for f in PROFILE_ROWS.fields])
-    instruments = _spread(watchlist.select("symbol", "country").distinct(), partitions)
-    return instruments.mapInPandas(fetch, PROFILE_ROWS)
+    schema = T.StructType([*requests.schema.fields, *REPLY_FIELDS])
+    arrow_schema = to_arrow_schema(schema)
 
-
-def fetch_pair_listings(requests: DataFrame, client_factory: Callable[[], object],
-                        partitions: int | None = None, attempts: int = 3,
-                        backoff: float = 0.5) -> DataFrame:
-    """Call the pair-listing service once per request row; keep each raw reply.
-
-    ``requests`` holds ``response_id`` and ``params`` (JSON text); the
-    client's ``list_pairs(params)`` returns the reply body as text.
-    """
-    def fetch(batches):
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = client_factory()
-        for pdf in batches:
-            rows = []
-            for rid, params in zip(pdf["response_id"], pdf["params"]):
-                row = {"response_id": int(rid), "fetched_at": _now(), "body": None, "error": None}
-                try:
-                    row["body"] = with_retries(lambda: client.list_pairs(params), attempts, backoff)
-                except Exception as exc:
-                    row["error"] = repr(exc)
-                rows.append(row)
-            if rows:
-                yield pd.DataFrame(rows, columns=[f.name for f in PAIR_REPLIES.fields])
-    return _spread(requests.select("response_id", "params"), partitions).mapInPandas(
-        fetch, PAIR_REPLIES)
+        for batch in batches:
+            replies = []
+            for request in batch.to_pylist():
+                for attempt in range(attempts):
+                    if attempt:
+                        time.sleep(backoff * 2 ** (attempt - 1))
+                    try:
+                        status, body = client(request)
+                    except OSError:
+                        status, body = None, None
+                    replies.append({**request, "status": status, "replied_at": dt.datetime.now(dt.timezone.utc), "body": body})
+                    if not _worth_repeating(status):
+                        break
+            yield pa.RecordBatch.from_pylist(replies, schema=arrow_schema)
+    spread = requests.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism)
+    replies = spread.mapInArrow(call, schema)
+    return replies.withColumn("reply_id", F.xxhash64(*requests.columns, "replied_at"))

@@ -3,7 +3,7 @@
 Each job reads its input as a file stream with a declared schema, keeps its
 progress in a checkpoint folder (each input file is processed once across
 restarts) and, for upserts, keeps state in the target table itself: every
-micro-batch merges its rows into the previous version with the same
+micro-batch merges its rows into the buckets that hold its keys with the same
 ``max(struct(order..., payload))`` choice the batch jobs use, so arrival
 order, batch split, replays and restarts do not change the final result.
 """
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quotewise.operators import quotes as q
 from quotewise.operators import snapshots as s
-from quotewise.schemas import QUOTE_COLUMNS, TABLES
+from quotewise.schemas import INSTRUMENT, QUOTE_COLUMNS, TABLES
 from quotewise.session import fresh_folder
-from quotewise.streaming.versions import read_version, write_version
+from quotewise.streaming.versions import merge_batch, read_version
 
 LATEST = ["symbol", "country", "trade_date"] + QUOTE_COLUMNS + ["fetched_at", "fetch_id"]
 
@@ -53,11 +53,7 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 def upsert_latest_quotes(batch: DataFrame, batch_id: int, target: str) -> None:
     """Merge one batch of replies into the latest-quote table."""
-    merged = q.latest_quotes(batch.select(*LATEST))
-    previous = read_version(batch.sparkSession, target, before=batch_id)
-    if previous is not None:
-        merged = q.latest_quotes(previous.select(*LATEST).unionByName(merged))
-    write_version(merged, target, batch_id)
+    merge_batch(batch.select(*LATEST), INSTRUMENT, q.latest_quotes, target, batch_id)
 
 
 def maintain_latest_quotes(replies: DataFrame, target: str, checkpoint: str) -> None:
@@ -96,6 +92,12 @@ def stream_landing_quarantine(spark: SparkSession, base_dir: str,
     return spark.read.parquet(f"{root}/quarantine").select("path", "symbol", "reason")
 
 
+def newest_documents(docs: DataFrame) -> DataFrame:
+    """Per key, the document of the greatest run date."""
+    newest = docs.groupBy("key").agg(F.max(F.struct("run_date", "doc")).alias("n"))
+    return newest.select("key", "n.run_date", "n.doc")
+
+
 def refresh_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
     """One micro-batch of landed files: quarantine bad ones, upsert good ones.
 
@@ -114,12 +116,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str)
         docs = newest.select(s.store_key(F.col("symbol"), F.col("country")).alias("key"),
                              "run_date", s.status_doc(F.col("keys"), F.col("values_json"),
                                                       F.col("description")).alias("doc"))
-        previous = read_version(batch.sparkSession, target, before=batch_id)
-        if previous is not None:
-            both = previous.select("key", "run_date", "doc").unionByName(docs)
-            docs = (both.groupBy("key").agg(F.max(F.struct("run_date", "doc")).alias("n"))
-                    .select("key", "n.run_date", "n.doc"))
-        write_version(docs, target, batch_id)
+        merge_batch(docs, ["key"], newest_documents, target, batch_id)
     finally:
         inspected.unpersist()
 

@@ -10,7 +10,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 from quotewise.session import build_session
 
 TABLES = ["watchlist", "quote_history", "profiles", "landed_files", "pair_listings",
-          "published_store"]
+          "published_store", "provider_replies", "listing_replies", "store_replies"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

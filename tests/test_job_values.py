@@ -6,7 +6,7 @@ import shutil
 
 import pytest
 
-from quotewise.plans import audits, catalog, landing, pipeline, quotes, store
+from quotewise.plans import audits, catalog, landing, model, pipeline, quotes, store
 from quotewise.session import work_database
 from quotewise.sources.landing import read_landed
 
@@ -178,3 +178,44 @@ def test_tables_by_month(spark, tables):
 
 def test_history_gaps_lie_inside_the_span(spark, tables):
     assert rows(audits.history_gaps(spark, tables)) == []
+
+
+def test_reports_over_lists_profiles_landing_and_store(spark, tables):
+    assert rows(audits.profile_changes(spark, tables), "symbol", "versions") == [("AA", 2)]
+    assert rows(audits.watchlist_coverage(spark, tables)) == [("main", 3, 3, 2, 2, 1), ("more", 1, 1, 1, 1, 1)]
+    fresh = audits.snapshot_freshness(spark, tables)
+    assert rows(fresh, "symbol", "last_trade_date", "last_run_date", "behind") == [
+        ("AA", NEXT, dt.date(2026, 4, 2), False), ("NOPROFILE", DAY, None, True), ("NOQUOTE", None, None, False)]
+    assert rows(audits.stale_store_entries(spark, tables), "key", "status") == [
+        ("AA@x", "stale"), ("broken", "orphan"), ("gone", "orphan"), ("list", "orphan"), ("odd", "orphan"), ("scalar", "orphan")]
+
+
+def test_snapshots_that_differ_from_the_history(spark, tables, tmp_path):
+    def dated(symbol, date, close):
+        return json.dumps({symbol: {"status": {"keys": ["Date", "Close"], "values": [date, close]}}})
+    files = {"AA": dated("AA", "2026-03-03", "1.25"), "UNWATCHED": dated("UNWATCHED", "2026-03-02", "1.5d"), "NEW": dated("NEW", "2026-03-02", 4),
+             "NOPROFILE": dated("NOPROFILE", "2026-03-02", 1.75), "OLD": snapshot("OLD", 9)}
+    shutil.copytree(f"{tables}/quote_history.parquet", tmp_path / "quote_history.parquet")
+    spark.createDataFrame([(f"{ROOT}/2026-03-04/x/{name}.json", at(1), 1, text) for name, text in files.items()],
+                          "path string, modified_at timestamp, length long, content string").write.parquet(f"{tmp_path}/landed_files.parquet")
+    assert rows(audits.snapshot_history_mismatch(spark, str(tmp_path)), "symbol", "file_close", "history_close") == [
+        ("NEW", 4.0, None), ("NOPROFILE", 1.75, 1.5), ("UNWATCHED", None, 1.5)]
+
+
+def test_rows_as_json_keep_nan_and_leave_out_nulls(spark, tmp_path):
+    spark.createDataFrame([(1, 'A"\u2028', "x", DAY, float("nan"), None, 12345678.5, 1.0, 10, None, at(9))], QUOTE).write.parquet(
+        f"{tmp_path}/quote_history.parquet")
+    text = quotes.rows_to_json(spark, str(tmp_path)).first()["json"]
+    assert repr(json.loads(text)) == repr({"symbol": 'A"\u2028', "country": "x", "trade_date": "2026-03-02", "open": float("nan"),
+                                           "low": 12345678.5, "close": 1.0, "volume": 10})
+
+
+def test_direction_model_learns_a_pattern(spark, tmp_path):
+    # Made-up prices that rise for five days and fall for five.
+    days = [dt.date(2026, 3, 2) + dt.timedelta(days=k) for k in range(100)]
+    rows_ = [(1, f"S{n}", "x", day, close - 0.1, close + 1.0, close - 1.0, close, 10 + n, "USD", at(9))
+             for n in range(10) for k, day in enumerate(days) for close in [50.0 + n + abs((k + n) % 10 - 5)]]
+    spark.createDataFrame(rows_, QUOTE).write.parquet(f"{tmp_path}/quote_history.parquet")
+    result = model.close_direction_model(spark, str(tmp_path), "2026-05-01").first()
+    assert result.n_train > result.n_test > 300
+    assert result.accuracy > result.baseline_accuracy + 0.2 and result.auc > 0.8
