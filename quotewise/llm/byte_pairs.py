@@ -29,8 +29,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pieces that one query encodes, pieces that a task remembers, and tokens that one query decodes.
 PIECES, REMEMBERED, TOKENS = 20_000, 500_000, 500_000
 
-#: Pieces of more bytes merge all equal pairs of a step at once where that gives the same tokens.
-LONG_PIECE = 64
+#: Pieces of more bytes are encoded in windows of this size that overlap by half.
+WINDOW = 64
 
 ENCODE_SQL = """
 WITH RECURSIVE state AS (
@@ -52,7 +52,7 @@ WITH RECURSIVE state AS (
   FROM next))
 SELECT word, tokens FROM state WHERE done"""
 
-#: The same tokens in fewer steps: all pairs equal to the best one merge together where that is
+#: For windows that had to grow, the same tokens in fewer steps: all pairs equal to the best one merge together where that is
 #: safe, and every other one of a run of overlapping pairs.
 ENCODE_LONG_SQL = """
 WITH RECURSIVE state AS (
@@ -78,10 +78,8 @@ WITH RECURSIVE state AS (
   FROM absorbed WHERE NOT gone))
 SELECT word, list(token ORDER BY pos) AS tokens FROM state WHERE done GROUP BY word"""
 
-#: One thread aggregates rows in the order in which they come.
 DECODE_SQL = """
-SELECT text, string_agg(bytes, '') AS decoded
-FROM (SELECT text, bytes FROM tokens JOIN vocabulary USING (token) ORDER BY pos) GROUP BY text"""
+SELECT text, string_agg(bytes, '' ORDER BY pos) AS decoded FROM tokens JOIN vocabulary USING (token) GROUP BY text"""
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -118,32 +116,85 @@ class Encoder:
         self.single = {token.decode(): np.int32(rank).tobytes() for token, rank in ranks.items() if _is_text(token)}
         self.known = dict(self.single)
         self.bytes = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, rank in ranks.items():
+            self.sizes[rank] = len(token)
         self.query = _connection()
         self.query.register("merge_pairs", merge_table(ranks))
         self.query.execute("CREATE TABLE merges AS SELECT * FROM merge_pairs")
 
     def learn(self, pieces: list[str]) -> None:
         encoded = [piece.encode() for piece in pieces]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        for sql, chosen in ((ENCODE_SQL, sizes <= LONG_PIECE), (ENCODE_LONG_SQL, sizes > LONG_PIECE)):
+        short = [data for data in encoded if len(data) <= WINDOW]
+        found = dict(zip(short, self._merge(short)))
+        found.update(self._merge_long([data for data in encoded if len(data) > WINDOW]))
+        self.known.update((piece, found[data].tobytes()) for piece, data in zip(pieces, encoded))
+
+    def _merge(self, words: list[bytes]) -> list[np.ndarray]:
+        """The tokens of each word, by the recursive queries."""
+        out = [np.zeros(0, np.int32)] * len(words)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        for sql, chosen in ((ENCODE_SQL, sizes <= WINDOW), (ENCODE_LONG_SQL, sizes > WINDOW)):
             index = np.flatnonzero(chosen)
             for at in range(0, len(index), PIECES):
-                self._merge(sql, index[at:at + PIECES], pieces, encoded, sizes)
-
-    def _merge(self, sql: str, index: np.ndarray, pieces: list[str], encoded: list[bytes], sizes: np.ndarray) -> None:
-        data = np.frombuffer(b"".join(encoded[i] for i in index), np.uint8)
-        bounds = np.concatenate([[0], np.cumsum(sizes[index])]).astype(np.int32)
-        self.query.register("pieces", pa.table({
-            "word": index.astype(np.int32),
-            "tokens": pa.ListArray.from_arrays(pa.array(bounds), pa.array(self.bytes[data]))}))
-        found = self.query.sql(sql).to_arrow_table().combine_chunks()
-        tokens = found.column("tokens").combine_chunks()
-        data = tokens.flatten().to_numpy().astype(np.int32).tobytes()
-        ends = np.cumsum(tokens.value_lengths().to_numpy()) * 4
-        at = 0
-        for word, end in zip(found.column("word").to_pylist(), ends.tolist()):
-            self.known[pieces[word]] = data[at:end]
-            at = end
+                part = index[at:at + PIECES]
+                data = np.frombuffer(b"".join(words[i] for i in part), np.uint8)
+                bounds = np.concatenate([[0], np.cumsum(sizes[part])]).astype(np.int32)
+                self.query.register("pieces", pa.table({
+                    "word": part.astype(np.int32),
+                    "tokens": pa.ListArray.from_arrays(pa.array(bounds), pa.array(self.bytes[data]))}))
+                found = self.query.sql(sql).to_arrow_table().combine_chunks()
+                tokens = found.column("tokens").combine_chunks()
+                ends = np.cumsum(tokens.value_lengths().to_numpy())
+                for word, ids in zip(found.column("word").to_pylist(), np.split(tokens.flatten().to_numpy().astype(np.int32), ends[:-1])):
+                    out[word] = ids
+        return out
+
+    def _merge_long(self, pieces: list[bytes]) -> dict[bytes, np.ndarray]:
+        """The tokens of long pieces, put together from those of overlapping windows.
+
+        A row of tokens encodes its bytes if each two neighbours encode theirs.
+        So two windows join wherever both hold the same token; windows without
+        one in common grow together and are encoded again.
+        """
+        step = WINDOW // 2
+        windows = [[(at, min(at + WINDOW, len(data))) for at in range(0, len(data) - step, step)] for data in pieces]
+        tokens: dict[bytes, np.ndarray] = {}
+        out, open_pieces = {}, list(range(len(pieces)))
+        while open_pieces:
+            needed = {pieces[i][a:b] for i in open_pieces for a, b in windows[i]} - tokens.keys()
+            tokens.update(zip(needed, self._merge(list(needed))))
+            waiting = []
+            for i in open_pieces:
+                joined, windows[i] = self._join(windows[i], [tokens[pieces[i][a:b]] for a, b in windows[i]])
+                if joined is None:
+                    waiting.append(i)
+                else:
+                    out[pieces[i]] = joined
+            open_pieces = waiting
+        return out
+
+    def _join(self, windows: list[tuple[int, int]], tokens: list[np.ndarray]) -> tuple[np.ndarray | None, list[tuple[int, int]]]:
+        """The tokens of a whole piece, or None and the windows to encode next."""
+        ends = [start + np.cumsum(self.sizes[ids]) for (start, _), ids in zip(windows, tokens)]
+        parts, grown, first, at = [], [], 0, 0
+        while at < len(windows):
+            shared = self._shared(ends[at], tokens[at], ends[at + 1], tokens[at + 1]) if at + 1 < len(windows) else (len(tokens[at]), 0)
+            if shared is None:
+                grown.append((windows[at][0], windows[at + 1][1]))
+                first, at = 0, at + 2
+                continue
+            parts.append(tokens[at][first:shared[0]])
+            grown.append(windows[at])
+            first, at = shared[1], at + 1
+        return (np.concatenate(parts), windows) if len(grown) == len(windows) else (None, grown)
+
+    @staticmethod
+    def _shared(ends: np.ndarray, ids: np.ndarray, next_ends: np.ndarray, next_ids: np.ndarray) -> tuple[int, int] | None:
+        """How many tokens two windows hold up to the first one in common, that included."""
+        _, left, right = np.intersect1d(ends, next_ends, assume_unique=True, return_indices=True)
+        same = np.flatnonzero(ids[left] == next_ids[right])
+        return (int(left[same[0]]) + 1, int(right[same[0]]) + 1) if len(same) else None
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [self.split(text or "") for text in texts]
