@@ -9,6 +9,7 @@ them.  Offsets count code points from 0, ends are exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -17,7 +18,7 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 MIN_VALUE = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_=\-\ue000]{20,}"
 
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -34,21 +35,58 @@ ALLOWED = (r"(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|example|placeholder|c
 
 REDACTED = "[secret]"
 
+#: Stands for the characters of assignments while other candidates are searched.
+MASK = "\ue000"
+
+#: Elements of a list that are put together at a time.
+SLICE = 256
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number, all numbers up to it combined.
+
+    Lists grow by copying, so each one covers :data:`SLICE` numbers only.
+    """
+    def combined(part: Column, start: Column) -> Column:
+        state = F.struct(start.alias("at"), F.array().cast("array<int>").alias("out"))
+        return F.aggregate(part, state, lambda s, number: _bound(combine(s["at"], number), lambda at: F.struct(
+            at.alias("at"), F.concat(s["out"], F.array(at)).alias("out"))), lambda s: s["out"])
+    slices = F.transform(F.sequence(F.lit(1), F.size(numbers), F.lit(SLICE)), lambda at: F.slice(numbers, at, SLICE))
+    return _bound(slices, lambda parts: _bound(
+        combined(F.transform(parts, lambda part: F.aggregate(part, F.lit(0), combine)), F.lit(0)),
+        lambda ends: F.flatten(F.zip_with(parts, F.slice(F.concat(F.array(F.lit(0)), ends), F.lit(1), F.size(parts)), combined))))
+
+
+def _pieces(text: Column, pattern: str, group: int = 0) -> Column:
+    """Each leftmost match as ``found``, the text ``before`` it, and one group as ``value``; last the text after all."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    return F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("found"), value.alias("value"))
+
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost non-overlapping matches with their bounds and one group's text."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    before = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out"))
+    def placed(matches: Column) -> Column:
+        sizes = F.transform(matches, lambda m: F.length(m["before"]) + F.length(m["found"]))
+        return F.zip_with(matches, _bound(sizes, lambda known: _running(known, lambda x, y: x + y)), lambda m, end: F.struct(
+            (end - F.length(m["found"])).alias("start"), end.alias("end"), m["value"].alias("value")))
+    matches = F.filter(_pieces(text, pattern, group), lambda m: m["found"].isNotNull())
+    return F.when(text.rlike(pattern), _bound(matches, placed)).otherwise(
+        F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
-    def step(state: Column, item: Column) -> Column:
-        begin = state["at"] + F.length(item["before"])
-        end = begin + F.length(item["found"])
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(F.struct(
-            begin.alias("start"), end.alias("end"), item["value"].alias("value")))).alias("out"))
-    items = F.arrays_zip(F.slice(before, F.lit(1), F.size(found)).alias("before"), found.alias("found"), value.alias("value"))
-    return F.when(text.rlike(pattern), F.aggregate(items, start, step, lambda state: state["out"])).otherwise(start["out"])
+
+def _masked(text: Column) -> Column:
+    """The text with every character of an assignment replaced by :data:`MASK`."""
+    def cover(m: Column) -> Column:
+        covered = F.when(F.length(m["value"]) >= MIN_VALUE, F.repeat(F.lit(MASK), F.length(m["found"]))).otherwise(m["found"])
+        return F.concat_ws("", m["before"], covered)
+    plain = F.when(text.contains(MASK), F.translate(text, MASK, " ")).otherwise(text)
+    return F.when(text.rlike(ASSIGNMENT), F.array_join(F.transform(_pieces(plain, ASSIGNMENT, 2), cover), "")).otherwise(plain)
 
 
 def _spans(matches: Column, kind: str) -> Column:
@@ -57,32 +95,40 @@ def _spans(matches: Column, kind: str) -> Column:
 
 
 def highest_entropy(value: Column) -> Column:
-    """The greatest Shannon entropy, in bits per character, of any window of a string.
+    """The greatest Shannon entropy, in bits per character, of any window of a candidate string.
 
     With c occurrences of each character among w, it is log2(w) - sum(c log2 c) / w.
-    Moving the window by one character changes two counts, so only these
-    terms of the sum are updated.
+    Moving the window by one character takes one from a count and adds one to
+    another, so only these terms of the sum change.  The counts are five bits
+    each, twelve to a number.
     """
-    def term(count: Column) -> Column:
-        return F.when(count > 0, count * F.log2(count)).otherwise(0.0)
-
-    def occurrences(window: Column, character: Column) -> Column:
-        return (F.length(window) - F.length(F.replace(window, character, F.lit("")))).cast("double")
-
-    def step(state: Column, place: Column) -> Column:
-        entering = F.substring(value, place, F.lit(1))
-        window = F.substring(value, F.greatest(place - WINDOW, F.lit(1)), F.least(place - 1, F.lit(WINDOW)))
-        leaving = F.substring(window, 1, 1)
-        full = place > WINDOW
-        gone = F.when(full, occurrences(window, leaving)).otherwise(0.0)
-        rest = F.when(full, F.substring(window, F.lit(2), F.lit(WINDOW))).otherwise(window)
-        held = occurrences(rest, entering)
-        total = state["sum"] - term(gone) + term(gone - 1) + term(held + 1) - term(held)
-        return F.struct(total.alias("sum"), F.when(
-            place >= WINDOW, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(WINDOW * math.log2(WINDOW)).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step,
-                       lambda state: F.lit(math.log2(WINDOW)) - state["least"] / WINDOW)
+    terms = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)])
+    places = F.transform(F.split(value, ""), lambda c: _bound(F.ascii(c) - ord("+"), lambda code: F.struct(
+        F.floor(code / 12).cast("int").alias("word"), (code % 12 * 5).alias("shift"))))
+
+    def count(counts: Column, place: Column) -> Column:
+        return F.call_function("shiftright", F.get(counts, place["word"]), place["shift"]).bitwiseAND(31).cast("int")
+
+    def one(place: Column, word: Column) -> Column:
+        return F.when(place["word"] == word, F.call_function("shiftleft", F.lit(1).cast("long"), place["shift"])).otherwise(0)
+
+    def step(state: Column, move: Column) -> Column:
+        entering, leaving = move["entering"], move["leaving"]
+        held, gone = count(state["counts"], entering), count(state["counts"], leaving)
+        change = _bound(held, lambda c: F.get(terms, c + 1) - F.get(terms, c))
+        change = change + F.when(leaving.isNull(), 0.0).otherwise(_bound(gone, lambda c: F.get(terms, c - 1) - F.get(terms, c)))
+        counts = F.transform(state["counts"], lambda c, word: c + one(entering, word) - one(leaving, word))
+        total = state["sum"] + F.when(entering.eqNullSafe(leaving), 0.0).otherwise(change)
+        return _bound(total, lambda total: F.struct(
+            counts.alias("counts"), total.alias("sum"), (state["size"] + 1).alias("size"),
+            F.when(state["size"] + 1 >= WINDOW, F.least(state["least"], total)).otherwise(state["least"]).alias("least")))
+    start = F.struct(F.array_repeat(F.lit(0).cast("long"), 7).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("size"),
+                     F.lit(WINDOW * math.log2(WINDOW)).alias("least"))
+
+    def moves(places: Column) -> Column:
+        before = F.concat(F.array_repeat(F.lit(None).cast("struct<word:int,shift:int>"), WINDOW), places)
+        return F.arrays_zip(places.alias("entering"), F.slice(before, F.lit(1), F.size(places)).alias("leaving"))
+    return F.aggregate(_bound(places, moves), start, step, lambda state: F.lit(math.log2(WINDOW)) - state["least"] / WINDOW)
 
 
 def _suspect(value: Column) -> Column:
@@ -101,22 +147,30 @@ def find_secrets(documents: DataFrame, text_column: str = "text", spans_column:
     known = F.concat(_spans(assigned, "assign"), _spans(_matches(text, ACCESS_KEY), "access"),
                      _spans(_matches(text, HEXADECIMAL), "hex"))
     found = documents.withColumn(spans_column, known)
-    others = F.filter(_matches(text, CANDIDATE), lambda m: ~F.exists(
-        spans_column, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])) & _suspect(m["value"]))
+    # Candidates are whole runs of characters, so one that overlaps a key or a hexadecimal string holds all of it.
+    others = F.filter(_matches(_masked(text), CANDIDATE), lambda m: ~m["value"].contains(MASK)
+                      & ~m["value"].rlike(f"{ACCESS_KEY}|{HEXADECIMAL}") & _suspect(m["value"]))
     return found.withColumn(spans_column, F.array_sort(F.concat(F.col(spans_column), _spans(others, "entropy"))))
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with each secret, or run of overlapping ones, replaced by a marker."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.when(fresh, F.concat(state["out"], kept, F.lit(REDACTED))).otherwise(state["out"]).alias("out"),
-                        F.greatest(state["at"], span["end"]).alias("at"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, lambda state: F.concat(
-        state["out"], F.substring(text, state["at"] + 1, F.length(text))))).otherwise(text)
+    """The text with each secret, or run of overlapping ones, replaced by a marker.
+
+    Pieces are cut from a form with four bytes for each character, where no
+    search for their place is needed.
+    """
+    def cut(wide: Column, start: Column, end: Column) -> Column:
+        # The space in front keeps a byte order mark at the start of a piece.
+        piece = F.concat(F.encode(F.lit(" "), "UTF-32"), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+        return F.substring(F.decode(piece, "UTF-32"), F.lit(2), end - start)
+
+    def joined(wide: Column) -> Column:
+        reached = _running(F.transform(spans, lambda s: s["end"]), lambda x, y: F.greatest(x, y))
+        return _bound(F.concat(F.array(F.lit(0)), reached), lambda ends: F.concat(
+            F.array_join(F.zip_with(F.slice(ends, F.lit(1), F.size(spans)), spans, lambda end, s: F.when(
+                s["start"] >= end, F.concat(cut(wide, end, s["start"]), F.lit(REDACTED))).otherwise("")), ""),
+            cut(wide, F.element_at(ends, -1), F.length(text))))
+    return F.when(F.size(spans) > 0, _bound(F.encode(text, "UTF-32"), joined)).otherwise(text)
 
 
 def _listed(spans: Column) -> Column:
