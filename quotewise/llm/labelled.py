@@ -20,7 +20,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
 
 
 def fitted(sample: DataFrame, fit: Callable[[list[str], np.ndarray], bytes]) -> bytes:
-    """The model that ``fit`` makes of a sample's texts and labels, in one task."""
+    """The model that ``fit`` makes of a sample's texts and labels, in one task.
+
+    Without any labelled document, ``fit`` gets none and returns its default model.
+    """
     def run(batches):
         import pyarrow as pa
         texts, labels = [], []
@@ -30,4 +33,5 @@ def fitted(sample: DataFrame, fit: Callable[[list[str], np.ndarray], bytes]) ->
         order = sorted(range(len(texts)), key=lambda row: (texts[row], labels[row]))
         model = fit([texts[row] for row in order], np.array([labels[row] for row in order], np.int64))
         yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
-    return sample.repartition(1).mapInArrow(run, "model binary").first()[0]
+    model = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return model[0] if model else fit([], np.zeros(0, np.int64))
