@@ -14,6 +14,7 @@ each block with what only the others know.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +27,11 @@ from quotewise.llm.words import hash_words, mix, text_blocks
 #: Weight of the words' own probabilities in a context: in counts, and as a share of the context's.
 PRIOR, PRIOR_SHARE = 20.0, 1.0
 
-#: Ids that share a block, and blocks for each shard of n-grams.
-BLOCK_IDS, SHARD_BLOCKS = 4096, 1
+#: Documents that share a block, and blocks for each shard of n-grams.
+BLOCK, SHARD_BLOCKS = 4096, 1
 
-#: Bits of an n-gram's hash that are kept within its shard.
-KEY_BITS = 40
+#: Low bits of a key that are stored as they are; the others are stored as steps from key to key.
+LOW_BITS = 40
 
 #: The token after the last word, which is also the context of the first one.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -59,18 +60,34 @@ def _counted(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _packed(keys: np.ndarray) -> bytes:
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BITS // 8].tobytes()
+    """Ascending 64-bit keys, arranged so that their high parts compress to about a byte each."""
+    low = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :LOW_BITS // 8]
+    steps = np.diff(keys >> np.uint64(LOW_BITS), prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)
+    return low.tobytes() + steps[:, :8 - LOW_BITS // 8].T.tobytes()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    parts = np.frombuffer(data, np.uint8).reshape(-1, KEY_BITS // 8)
-    out = np.zeros((len(parts), 8), np.uint8)
-    out[:, :KEY_BITS // 8] = parts
-    return out.view("<u8").ravel()
+    count, width = len(data) // 8, LOW_BITS // 8
+    data = np.frombuffer(data, np.uint8)
+    low, steps = np.zeros((count, 8), np.uint8), np.zeros((count, 8), np.uint8)
+    low[:, :width] = data[:count * width].reshape(-1, width)
+    steps[:, :8 - width] = data[count * width:].reshape(8 - width, -1).T
+    return (np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64) << np.uint64(LOW_BITS)) | low.view("<u8").ravel()
+
+
+def _packed_counts(counts: np.ndarray) -> bytes:
+    """Counts in the narrowest unsigned type that holds the greatest one, up to 64 bits."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _unpacked_counts(row: dict) -> np.ndarray:
+    keys = len(row["keys"]) // 8
+    return np.frombuffer(row["counts"], f"u{len(row['counts']) // keys}" if keys else "u1").astype(np.int64)
 
 
 def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys >> np.uint64(KEY_BITS)) % np.uint64(shards)).astype(np.int64)
+    """Each shard holds one range of keys."""
+    return ((keys >> np.uint64(LOW_BITS)) * np.uint64(shards) >> np.uint64(64 - LOW_BITS)).astype(np.int64)
 
 
 _REQUEST = "shard long, width int, block long, keys binary, counts binary"
@@ -79,8 +96,6 @@ _ANSWER = "block long, width int, shard long, keys binary, counts binary, types
 
 def _requests(shards: int):
     """The distinct n-grams of each block, dealt into shards, with their counts in training texts."""
-    low = np.uint64((1 << KEY_BITS) - 1)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, table in _by_block(batches):
             words, bounds = tokens(table.column("text").combine_chunks())
@@ -89,11 +104,9 @@ def _requests(shards: int):
             for width, grams in ((1, words), (2, pairs(words, bounds))):
                 keys, counts = _counted(grams, learned)
                 place = _shard(keys, shards)
-                order = np.lexsort((keys & low, place))
-                cuts = np.flatnonzero(np.diff(place[order])) + 1
-                for part in np.split(order, cuts):
-                    rows.append((int(place[part[0]]), width, block, _packed(keys[part] & low),
-                                 counts[part].astype(np.uint32).tobytes()))
+                cuts = [0, *(np.flatnonzero(np.diff(place)) + 1), len(keys)]
+                for begin, end in zip(cuts[:-1], cuts[1:]):
+                    rows.append((int(place[begin]), width, block, _packed(keys[begin:end]), _packed_counts(counts[begin:end])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column) for column in zip(*rows)], ["shard", "width", "block", "keys", "counts"]).cast(
                 pa.schema([("shard", pa.int64()), ("width", pa.int32()), ("block", pa.int64()),
@@ -121,13 +134,13 @@ def _answers(table: pa.Table) -> pa.Table:
     """For one shard: each block's n-grams that others have learned, with the others' counts."""
     rows = table.to_pylist()
     keys = np.concatenate([_unpacked(row["keys"]) for row in rows])
-    counts = np.concatenate([np.frombuffer(row["counts"], np.uint32) for row in rows]).astype(np.int64)
+    counts = np.concatenate([_unpacked_counts(row) for row in rows])
     distinct, place = np.unique(keys, return_inverse=True)
     totals = np.bincount(place, counts, len(distinct)).astype(np.int64)
     parts: dict[int, list[slice]] = {}  # a block that several tasks have read asks several times
     at = 0
     for row in rows:
-        size = len(row["counts"]) // 4
+        size = len(row["keys"]) // 8
         parts.setdefault(row["block"], []).append(slice(at, at + size))
         at += size
     out = []
@@ -137,7 +150,7 @@ def _answers(table: pa.Table) -> pa.Table:
         found = totals[asked] - seen
         known = found > 0
         out.append((block, rows[0]["width"], rows[0]["shard"], _packed(distinct[asked][known]),
-                    found[known].astype(np.uint32).tobytes(), 0, 0))
+                    _packed_counts(found[known]), 0, 0))
     out.append((None, rows[0]["width"], rows[0]["shard"], b"", b"", int((totals > 0).sum()), int(totals.sum())))
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
     return pa.table([pa.array(column, kind) for column, kind in zip(zip(*out), kinds)],
@@ -150,31 +163,25 @@ class Automaton:
     ``answers`` hold what other blocks have learned.
     """
 
-    def __init__(self, answers: list[dict], shards: int, types: int, total: int):
-        self.shards, self.types, self.total = shards, types, total
+    def __init__(self, answers: list[dict], types: int, total: int):
+        self.types, self.total = types, total
         self.arcs = {}
         for width in (1, 2):
             parts = [row for row in answers if row["width"] == width]
-            keys = [self._key(_unpacked(row["keys"]), row["shard"]) for row in parts] or [np.zeros(0, np.uint64)]
-            counts = [np.frombuffer(row["counts"], np.uint32) for row in parts] or [np.zeros(0, np.uint32)]
+            keys = [_unpacked(row["keys"]) for row in parts] or [np.zeros(0, np.uint64)]
+            counts = [_unpacked_counts(row) for row in parts] or [np.zeros(0, np.int64)]
             keys, counts = np.concatenate(keys), np.concatenate(counts)
             order = np.argsort(keys)
             self.arcs[width] = keys[order], counts[order].astype(np.float64)
 
-    @staticmethod
-    def _key(low: np.ndarray, shard: np.ndarray | int) -> np.ndarray:
-        return mix(low ^ (np.uint64(shard) << np.uint64(KEY_BITS)) if np.isscalar(shard)
-                   else low ^ (shard.astype(np.uint64) << np.uint64(KEY_BITS)))
-
     def counts(self, width: int, grams: np.ndarray, learned: np.ndarray) -> np.ndarray:
         """How often each n-gram occurs in training texts, of this block and the others."""
         distinct, place = np.unique(grams, return_inverse=True)
         found = np.bincount(place, learned, len(distinct))
         keys, counts = self.arcs[width]
         if len(keys):
-            wanted = self._key(distinct & np.uint64((1 << KEY_BITS) - 1), _shard(distinct, self.shards))
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            found += np.where(keys[at] == wanted, counts[at], 0.0)
+            at = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
+            found += np.where(keys[at] == distinct, counts[at], 0.0)
         return found[place]
 
     def traverse(self, words: np.ndarray, bounds: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -199,9 +206,13 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     training), ``train_tokens``, ``base_score`` (words by themselves) and
     ``score``.  Null and empty texts are one end token.  Rows that repeat an id
     are scored one by one.  Ids that are near each other share a block, so
-    documents stored in order of their ids need least traffic.
+    documents stored in order of their ids need least traffic.  Blocks span
+    more ids the sparser these are, and rows without an id are dealt by their text.
     """
-    block = F.coalesce(F.floor(F.col("doc_id") / BLOCK_IDS), -1 - F.pmod(F.xxhash64("text"), F.lit(1024)))
+    least, greatest, with_id, rows = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id"), F.count("*")).first()
+    span = min(BLOCK * max(1, ((greatest or 0) - (least or 0)) // max(with_id, 1)), 1 << 62)
+    others = math.ceil((rows - with_id) / BLOCK) or 1
+    block = F.coalesce(F.floor(F.col("doc_id") / span), F.lit((least or 0) // span - 1) - F.pmod(F.xxhash64("text"), F.lit(others)))
     placed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(
         held_out, F.lit(False)).alias("held_out"), block.cast("long").alias("block"))
     shards = max(1, placed.select("block").distinct().count() // SHARD_BLOCKS)
@@ -213,7 +224,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         words, bounds = tokens(texts.column("text").combine_chunks())
         learned = np.repeat(~texts.column("held_out").to_numpy(), np.diff(bounds))
-        known, base, full = Automaton(found.to_pylist(), shards, types, total).traverse(words, bounds, learned)
+        known, base, full = Automaton(found.to_pylist(), types, total).traverse(words, bounds, learned)
         sums = [np.add.reduceat(values, bounds[:-1]) for values in ((known > 0).astype(np.int64), base, full)]
         return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": np.diff(bounds),
                          "n_known": sums[0], "train_tokens": np.full(len(texts), total), "base_score": sums[1], "score": sums[2]})
