@@ -4,12 +4,13 @@ The writer stores each distinct payload once, as an HTTP response in chunked
 transfer framing; pages with an equal payload become revisits.  Long responses
 are cut into a first record and continuation records.  The reader groups these
 by their origin's identifier, orders them by segment number, verifies the total
-length and decodes the chunks.
+length, decodes the chunks and compares the payload with its digest.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import uuid
@@ -28,6 +29,9 @@ SEGMENT, CHUNK = 64 << 10, 8 << 10
 #: Records in one archive file, which a single task reads.
 FILE_RECORDS = 2_000
 
+#: What a revisit has in common with the record that it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 _END = b"\r\n"
 _RECORDS = ("page_id long, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary, "
             "origin string, segment long, total long, block binary")
@@ -65,16 +69,21 @@ def dechunked(body: bytes) -> bytes:
         parts.append(body[line + 2:at - 2])
 
 
-def page_records(page_id: int | None, url: str | None, html: str | None, refers_to: int | None) -> Iterator[bytes]:
+def _target(url: str | None) -> str:
+    return " ".join((url or "about:blank").split())
+
+
+def page_records(page_id: int | None, url: str | None, html: str | None, refers_to: int | None, refers_to_url: str | None,
+                 date: str) -> Iterator[bytes]:
     """The records of one page: a response with its continuations, or a revisit."""
     payload = (html or "").encode()
     name = f"<urn:uuid:{uuid.uuid4()}>"
-    target = " ".join((url or "about:blank").split())
-    fields = {"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Target-URI": target, "WARC-Page-ID": page_id,
+    fields = {"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Date": date, "WARC-Target-URI": _target(url), "WARC-Page-ID": page_id,
               "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}", "Content-Type": "application/http; msgtype=response"}
     if refers_to is not None:
         head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-        yield _record(fields | {"WARC-Type": "revisit", "WARC-Refers-To-Page": refers_to}, head)
+        yield _record(fields | {"WARC-Type": "revisit", "WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To-Target-URI": _target(refers_to_url),
+                                "WARC-Refers-To-Date": date, "WARC-Refers-To-Page": refers_to}, head)
         return
     block = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
              + chunked(payload))
@@ -84,8 +93,8 @@ def page_records(page_id: int | None, url: str | None, html: str | None, refers_
     yield _record(fields | {"WARC-Segment-Number": 1}, block[:SEGMENT])
     for number, at in enumerate(range(SEGMENT, len(block), SEGMENT), 2):
         last = at + SEGMENT >= len(block)
-        yield _record({"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
-                       "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number,
+        yield _record({"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Date": date,
+                       "WARC-Target-URI": _target(url), "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number,
                        "WARC-Segment-Total-Length": len(block) if last else None}, block[at:at + SEGMENT])
 
 
@@ -115,38 +124,49 @@ def response_payload(block: bytes) -> bytes:
     return dechunked(body) if fields.get("transfer-encoding") == "chunked" else body
 
 
-def write_pages(pages: DataFrame, folder: str) -> None:
-    """Archive ``pages`` (``page_id``, ``url``, ``html``) as gzip-compressed WARC files.
+def _verified(payload: bytes, digest: str) -> bytes:
+    if payload_digest(payload) != digest:
+        raise ValueError(f"a payload doesn't have the digest {digest}")
+    return payload
+
+
+def write_pages(pages: DataFrame, folder: str, compression: str = "gzip") -> None:
+    """Archive ``pages`` (``page_id``, ``url``, ``html``) as WARC files, dated by the time of writing.
 
+    Files are compressed as a whole; readers that expect single compressed
+    records need ``compression="none"``.
     Of pages with equal payloads the one with the largest id is the response.
     A null page counts as an empty one; rows that repeat a page repeat its
     record.  Other columns are not archived.
     """
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     digest = F.sha1(F.coalesce("html", F.lit("")))
-    known = stored(pages.select("page_id", digest.alias("digest")).distinct(), "page-digests")
-    responses = stored(known.groupBy("digest").agg(F.max("page_id").alias("response")), "responses")
+    known = stored(pages.select("page_id", "url", digest.alias("digest")).distinct(), "page-digests")
+    responses = stored(known.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("r")).select(
+        "digest", F.col("r.page_id").alias("response"), F.col("r.url").alias("response_url")), "responses")
     revisits = stored(known.join(responses, "digest").filter(~F.col("page_id").eqNullSafe(F.col("response"))).select(
-        F.col("page_id").alias("revisit"), F.col("digest").alias("revisited"), "response"), "revisits")
+        F.col("page_id").alias("revisit"), F.col("digest").alias("revisited"), "response", "response_url").distinct(), "revisits")
     placed = pages.withColumn("digest", digest).join(revisits, F.col("page_id").eqNullSafe(F.col("revisit"))
                                                      & (F.col("digest") == F.col("revisited")), "left")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "html"):
-            made = [record for row in zip(*(batch.column(k).to_pylist() for k in ("page_id", "url", "html", "response")))
-                    for record in page_records(*row)]
+            made = [record for row in zip(*(batch.column(k).to_pylist() for k in ("page_id", "url", "html", "response", "response_url")))
+                    for record in page_records(*row, date)]
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])
-    written = placed.select("page_id", "url", "html", "response").mapInArrow(records, "record binary")
+    written = placed.select("page_id", "url", "html", "response", "response_url").mapInArrow(records, "record binary")
     # The text writer puts a row's bytes out as they are, and a separator after each one.
     written.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").option(
-        "compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+        "compression", compression).option("maxRecordsPerFile", FILE_RECORDS).text(folder)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages of an archive folder, with their payloads.
 
     A revisit has the digest and length of the full payload but no payload.  A
-    response whose segments are missing or too short for its total length fails.
+    response whose segments are missing or too short for its total length fails,
+    and so does one whose payload doesn't have its digest.
     """
     files = spark.read.format("binaryFile").load(folder).select("content")
 
@@ -155,7 +175,8 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for content in batch.column("content"):
                 rows = []
-                for fields, block in parse_records(gzip.decompress(content.as_py())):
+                data = content.as_py()
+                for fields, block in parse_records(gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data):
                     number = lambda name: int(fields[name]) if name in fields else None
                     row = dict.fromkeys(names) | {
                         "page_id": number("warc-page-id"), "record_type": fields["warc-type"],
@@ -167,7 +188,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
                     elif fields["warc-type"] == "revisit":
                         row["payload_bytes"] = int(_http(block)[0]["content-length"])
                     else:
-                        row["payload"] = response_payload(block)
+                        row["payload"] = _verified(response_payload(block), row["payload_digest"])
                         row["payload_bytes"] = len(row["payload"])
                     rows.append(row)
                 yield from pa.Table.from_pylist(rows, schema).to_batches()
@@ -179,11 +200,11 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             payloads = []
-            for segments, total in zip(batch.column("segments").to_pylist(), batch.column("total").to_pylist()):
+            for segments, total, digest in zip(*(batch.column(name).to_pylist() for name in ("segments", "total", "payload_digest"))):
                 block = b"".join(segment["block"] for segment in segments)
                 if [segment["segment"] for segment in segments] != list(range(1, len(segments) + 1)) or len(block) != total:
                     raise ValueError(f"segments of {len(block)} bytes don't make up a response of {total}")
-                payloads.append(response_payload(block))
+                payloads.append(_verified(response_payload(block), digest))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), pa.array(["response"] * len(payloads)), pa.nulls(len(payloads), pa.int64()),
                  batch.column("payload_digest"), pa.array(map(len, payloads), pa.int64()), pa.array(payloads, pa.binary())],
