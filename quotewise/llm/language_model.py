@@ -8,8 +8,8 @@ weighs K / (c(u) + K), and the chances of all words after u add up to 1.
 
 The automaton grows with the corpus, so no task holds all of it.  Documents are
 scored in blocks.  Each block asks for the n-grams that it holds: n-grams are
-dealt by hash into shards, which add up the counts of all blocks and answer
-each block with what only the others know.
+dealt by hash into shards, which add up the counts of all blocks.  The answer
+holds counts only, in the order of the block's own n-grams.
 """
 
 from __future__ import annotations
@@ -80,9 +80,8 @@ def _packed_counts(counts: np.ndarray) -> bytes:
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
 
 
-def _unpacked_counts(row: dict) -> np.ndarray:
-    keys = len(row["keys"]) // 8
-    return np.frombuffer(row["counts"], f"u{len(row['counts']) // keys}" if keys else "u1").astype(np.int64)
+def _unpacked_counts(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // size}" if size else "u1").astype(np.int64)
 
 
 def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -91,7 +90,7 @@ def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 _REQUEST = "shard long, width int, block long, keys binary, counts binary"
-_ANSWER = "block long, width int, shard long, keys binary, counts binary, types long, total long"
+_ANSWER = "block long, width int, shard long, size long, counts binary, types long, total long"
 
 
 def _requests(shards: int):
@@ -131,10 +130,10 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table
 
 
 def _answers(table: pa.Table) -> pa.Table:
-    """For one shard: each block's n-grams that others have learned, with the others' counts."""
+    """For one shard: the counts in all training texts of each block's n-grams, in the order of their keys."""
     rows = table.to_pylist()
     keys = np.concatenate([_unpacked(row["keys"]) for row in rows])
-    counts = np.concatenate([_unpacked_counts(row) for row in rows])
+    counts = np.concatenate([_unpacked_counts(row["counts"], len(row["keys"]) // 8) for row in rows])
     distinct, place = np.unique(keys, return_inverse=True)
     totals = np.bincount(place, counts, len(distinct)).astype(np.int64)
     parts: dict[int, list[slice]] = {}  # a block that several tasks have read asks several times
@@ -145,56 +144,41 @@ def _answers(table: pa.Table) -> pa.Table:
         at += size
     out = []
     for block, slices in parts.items():
-        asked, own = np.unique(np.concatenate([place[part] for part in slices]), return_inverse=True)
-        seen = np.bincount(own, np.concatenate([counts[part] for part in slices]), len(asked)).astype(np.int64)
-        found = totals[asked] - seen
-        known = found > 0
-        out.append((block, rows[0]["width"], rows[0]["shard"], _packed(distinct[asked][known]),
-                    _packed_counts(found[known]), 0, 0))
-    out.append((None, rows[0]["width"], rows[0]["shard"], b"", b"", int((totals > 0).sum()), int(totals.sum())))
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
+        asked = np.unique(np.concatenate([place[part] for part in slices]))
+        out.append((block, rows[0]["width"], rows[0]["shard"], len(asked), _packed_counts(totals[asked]), 0, 0))
+    out.append((None, rows[0]["width"], rows[0]["shard"], 0, b"", int((totals > 0).sum()), int(totals.sum())))
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
     return pa.table([pa.array(column, kind) for column, kind in zip(zip(*out), kinds)],
                     names=[part.split()[0] for part in _ANSWER.split(", ")])
 
 
 class Automaton:
-    """Arcs of the root and of every context that a block of texts can reach.
-
-    ``answers`` hold what other blocks have learned.
-    """
+    """Arcs of the root and of every context that a block of texts can reach."""
 
     def __init__(self, answers: list[dict], types: int, total: int):
         self.types, self.total = types, total
-        self.arcs = {}
-        for width in (1, 2):
-            parts = [row for row in answers if row["width"] == width]
-            keys = [_unpacked(row["keys"]) for row in parts] or [np.zeros(0, np.uint64)]
-            counts = [_unpacked_counts(row) for row in parts] or [np.zeros(0, np.int64)]
-            keys, counts = np.concatenate(keys), np.concatenate(counts)
-            order = np.argsort(keys)
-            self.arcs[width] = keys[order], counts[order].astype(np.float64)
-
-    def counts(self, width: int, grams: np.ndarray, learned: np.ndarray) -> np.ndarray:
-        """How often each n-gram occurs in training texts, of this block and the others."""
+        answers = sorted(answers, key=lambda row: row["shard"])
+        self.arcs = {width: np.concatenate([np.zeros(0, np.int64), *(
+            _unpacked_counts(row["counts"], row["size"]) for row in answers if row["width"] == width)]) for width in (1, 2)}
+
+    def counts(self, width: int, grams: np.ndarray) -> np.ndarray:
+        """How often each n-gram of the block occurs in training texts."""
         distinct, place = np.unique(grams, return_inverse=True)
-        found = np.bincount(place, learned, len(distinct))
-        keys, counts = self.arcs[width]
-        if len(keys):
-            at = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
-            found += np.where(keys[at] == distinct, counts[at], 0.0)
-        return found[place]
-
-    def traverse(self, words: np.ndarray, bounds: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if len(distinct) != len(self.arcs[width]):
+            raise ValueError("the answers don't cover the n-grams of their block")
+        return self.arcs[width][place].astype(np.float64)
+
+    def traverse(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Counts and both log10 probabilities of each token, read from left to right.
 
         After a word the automaton is in that word's context, so the states of
         all texts are known at once and every transition is one lookup.
         """
-        known = self.counts(1, words, learned)
+        known = self.counts(1, words)
         root = (known + 0.5) / (self.total + 0.5 * (self.types + 1))
         state = np.concatenate([known[-1:], known[:-1]])
         state[bounds[:-1]] = known[-1]  # every text starts in the context of an end, as the last one closes
-        arc = self.counts(2, pairs(words, bounds), learned)
+        arc = self.counts(2, pairs(words, bounds))
         prior = PRIOR + PRIOR_SHARE * state
         return known, np.log10(root), np.log10((arc + prior * root) / (state + prior))
 
@@ -223,8 +207,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         words, bounds = tokens(texts.column("text").combine_chunks())
-        learned = np.repeat(~texts.column("held_out").to_numpy(), np.diff(bounds))
-        known, base, full = Automaton(found.to_pylist(), types, total).traverse(words, bounds, learned)
+        known, base, full = Automaton(found.to_pylist(), types, total).traverse(words, bounds)
         sums = [np.add.reduceat(values, bounds[:-1]) for values in ((known > 0).astype(np.int64), base, full)]
         return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": np.diff(bounds),
                          "n_known": sums[0], "train_tokens": np.full(len(texts), total), "base_score": sums[1], "score": sums[2]})
