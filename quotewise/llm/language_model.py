@@ -1,10 +1,12 @@
-"""Log-probabilities of texts under a smoothed bigram model, as a backoff automaton.
+"""Log-probabilities of texts under a smoothed trigram model, as a backoff automaton.
 
-States are the root and one context for each word.  A context's arcs carry the
-weights of the words seen after it; its failure arc leads to the root, whose
-arcs carry the words' own weights.  A word w after u has the probability
-(c(u w) + K p(w)) / (c(u) + K), where K grows with c(u).  So a failure arc
-weighs K / (c(u) + K), and the chances of all words after u add up to 1.
+States are the root, one context for each word and one for each pair of words.
+A context's arcs carry the weights of the words seen after it; its failure arc
+leads to the context without its first word, and last to the root, whose arcs
+carry the words' own weights.  A word w after the context h, which is h' without
+its first word, has the probability (c(h w) + K p(w | h')) / (c(h) + K), where K
+grows with c(h).  So a failure arc weighs K / (c(h) + K), and the chances of all
+words after h add up to 1.
 
 The automaton grows with the corpus, so no task holds all of it.  Documents are
 scored in blocks.  Each block asks for the n-grams that it holds: n-grams are
@@ -24,7 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from quotewise.llm.storage import stored
 from quotewise.llm.words import hash_words, mix, text_blocks
 
-#: Weight of the words' own probabilities in a context: in counts, and as a share of the context's.
+#: Words of the longest n-grams.
+ORDER = 3
+
+#: Weight of the shorter context's probabilities in a context: in counts, and as a share of the context's.
 PRIOR, PRIOR_SHARE = 20.0, 1.0
 
 #: Documents that share a block, and blocks for each shard of n-grams.
@@ -45,11 +50,20 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
-def pairs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The hash of each token together with the one before it."""
-    before = np.concatenate([[END], words[:-1]])
-    before[bounds[:-1]] = END
-    return mix(before * _PAIR + words)
+def _shifted(values: np.ndarray, bounds: np.ndarray, first: object) -> np.ndarray:
+    """For each token the value of the one before it, and ``first`` at the start of a text."""
+    before = np.concatenate([values[:1], values[:-1]])
+    before[bounds[:-1]] = first
+    return before
+
+
+def ngrams(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each width up to :data:`ORDER`, the hash of each token with those before it, an end before the first."""
+    grams = words
+    yield 1, grams
+    for width in range(2, ORDER + 1):
+        grams = mix(_shifted(grams, bounds, END) * _PAIR + words)
+        yield width, grams
 
 
 def _counted(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +114,7 @@ def _requests(shards: int):
             words, bounds = tokens(table.column("text").combine_chunks())
             learned = np.repeat(~table.column("held_out").to_numpy(), np.diff(bounds))
             rows = []
-            for width, grams in ((1, words), (2, pairs(words, bounds))):
+            for width, grams in ngrams(words, bounds):
                 keys, counts = _counted(grams, learned)
                 place = _shard(keys, shards)
                 cuts = [0, *(np.flatnonzero(np.diff(place)) + 1), len(keys)]
@@ -159,7 +173,7 @@ class Automaton:
         self.types, self.total = types, total
         answers = sorted(answers, key=lambda row: row["shard"])
         self.arcs = {width: np.concatenate([np.zeros(0, np.int64), *(
-            _unpacked_counts(row["counts"], row["size"]) for row in answers if row["width"] == width)]) for width in (1, 2)}
+            _unpacked_counts(row["counts"], row["size"]) for row in answers if row["width"] == width)]) for width in range(1, ORDER + 1)}
 
     def counts(self, width: int, grams: np.ndarray) -> np.ndarray:
         """How often each n-gram of the block occurs in training texts."""
@@ -171,16 +185,21 @@ class Automaton:
     def traverse(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Counts and both log10 probabilities of each token, read from left to right.
 
-        After a word the automaton is in that word's context, so the states of
-        all texts are known at once and every transition is one lookup.
+        After a token the automaton is in the context of the last n-gram, so
+        each one's count is carried on as the size of the next token's state.
+        Every text starts in the context of an end, as the last one closes.
         """
-        known = self.counts(1, words)
-        root = (known + 0.5) / (self.total + 0.5 * (self.types + 1))
-        state = np.concatenate([known[-1:], known[:-1]])
-        state[bounds[:-1]] = known[-1]  # every text starts in the context of an end, as the last one closes
-        arc = self.counts(2, pairs(words, bounds))
-        prior = PRIOR + PRIOR_SHARE * state
-        return known, np.log10(root), np.log10((arc + prior * root) / (state + prior))
+        for width, grams in ngrams(words, bounds):
+            arc = self.counts(width, grams)
+            if width == 1:
+                known = arc
+                root = chance = (known + 0.5) / (self.total + 0.5 * (self.types + 1))
+            else:
+                state = _shifted(last, bounds, known[-1])
+                prior = PRIOR + PRIOR_SHARE * state
+                chance = (arc + prior * chance) / (state + prior)
+            last = arc
+        return known, np.log10(root), np.log10(chance)
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
