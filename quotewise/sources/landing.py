@@ -33,11 +33,16 @@ def _key_value(name: Column) -> Column:
     return name
 
 
+def arrow_address(folder: str) -> str:
+    """A folder's address as Arrow's file systems know it: a plain path, or ``s3://`` for Hadoop's ``s3a://``."""
+    if folder.startswith("file:"):
+        return "/" + folder[len("file:"):].lstrip("/")
+    return re.sub("^s3[an]://", "s3://", folder)
+
+
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder and the folder's path in it."""
-    if folder.startswith("file:"):
-        folder = "/" + folder[len("file:"):].lstrip("/")
-    return fs.FileSystem.from_uri(folder)
+    return fs.FileSystem.from_uri(arrow_address(folder))
 
 
 def land_documents(docs: DataFrame, folder: str, keys: list[str], document: str = "document",

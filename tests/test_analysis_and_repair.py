@@ -20,7 +20,7 @@ from quotewise.operators.publish import delivery_ledger
 from quotewise.operators.quotes import current_bars
 from quotewise.plans import analysis, catalog, pairs, provider, repair, reports
 from quotewise.session import fresh_folder, work_database
-from quotewise.sources.landing import land_documents
+from quotewise.sources.landing import arrow_address, land_documents
 from quotewise.sources.remote import call_service
 from quotewise.sources.tables import scan_table
 from tests.conftest import data_dir, rows_of
@@ -282,6 +282,12 @@ def test_listing_runs_take_answers_to_their_own_parameters(spark):
     assert len({row.outcome for row in runs}) > 1
 
 
+@pytest.mark.parametrize("folder,address", [("s3a://bucket/a b", "s3://bucket/a b"), ("file:/tmp/x", "/tmp/x"), ("file:///tmp/x", "/tmp/x"),
+                                            ("hdfs://host/x", "hdfs://host/x"), ("/tmp/s3a://x", "/tmp/s3a://x")])
+def test_landing_folders_have_an_address_that_arrow_knows(folder, address):
+    assert arrow_address(folder) == address
+
+
 def test_readers_find_a_whole_table_while_it_is_replaced(spark):
     name, root = f"{work_database(spark, 'polled')}.t", fresh_folder(spark, "polled")
     c.replace_table(spark.range(10), name, root)
