@@ -70,7 +70,7 @@ def _counted(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Distinct keys, and how often each is among the learned ones."""
     order = np.argsort(keys, kind="stable")
     first = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
-    return keys[order][first], np.add.reduceat(learned[order].astype(np.int64), first)
+    return keys[order][first], np.add.reduceat(learned[order], first, dtype=np.int64)
 
 
 def _packed(keys: np.ndarray) -> bytes:
@@ -109,21 +109,20 @@ _ANSWER = "block long, width int, shard long, size long, counts binary, types lo
 
 def _requests(shards: int):
     """The distinct n-grams of each block, dealt into shards, with their counts in training texts."""
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, table in _by_block(batches):
             words, bounds = tokens(table.column("text").combine_chunks())
             learned = np.repeat(~table.column("held_out").to_numpy(), np.diff(bounds))
-            rows = []
             for width, grams in ngrams(words, bounds):
                 keys, counts = _counted(grams, learned)
                 place = _shard(keys, shards)
                 cuts = [0, *(np.flatnonzero(np.diff(place)) + 1), len(keys)]
-                for begin, end in zip(cuts[:-1], cuts[1:]):
-                    rows.append((int(place[begin]), width, block, _packed(keys[begin:end]), _packed_counts(counts[begin:end])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column) for column in zip(*rows)], ["shard", "width", "block", "keys", "counts"]).cast(
-                pa.schema([("shard", pa.int64()), ("width", pa.int32()), ("block", pa.int64()),
-                           ("keys", pa.binary()), ("counts", pa.binary())]))
+                rows = [(int(place[begin]), width, block, _packed(keys[begin:end]), _packed_counts(counts[begin:end]))
+                        for begin, end in zip(cuts[:-1], cuts[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+                                                 ["shard", "width", "block", "keys", "counts"])
     return run
 
 
