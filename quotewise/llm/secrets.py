@@ -182,8 +182,8 @@ def _listed(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts, a digest of the pattern matches and all secrets of every document."""
     found = find_secrets(spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text"))
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS[:3])]
+    kinds = F.col("secrets")["kind"]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS[:3])]
     known = F.filter("secrets", lambda s: s["kind"] < 3)
     return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"),
                         _listed(F.col("secrets")).alias("spans"))
