@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from quotewise.functions.json_text import FAILED, Number, Object, clean, leaves, parse, scalar
@@ -19,9 +23,10 @@ PAIRS = T.ArrayType(T.StructType([
 
 LISTING = T.StructType([T.StructField("reason", T.StringType()), T.StructField("pairs", PAIRS)])
 
-LEAVES = T.ArrayType(T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("depth", T.IntegerType()),
-    T.StructField("type", T.StringType()), T.StructField("value", T.StringType())]))
+LEAF = {"path": pa.string(), "depth": pa.int32(), "type": pa.string(), "value": pa.string()}
+
+#: Leaves that a task holds before it hands them on.
+LEAVES_AT_ONCE = 10_000
 
 
 def _member(value, name: str):
@@ -161,17 +166,33 @@ def _kind(value) -> str:
     return "array" if isinstance(value, list) else "null" if value is None else "boolean"
 
 
-@F.pandas_udf(LEAVES)
-def _leaves_of(bodies: pd.Series) -> pd.Series:
-    trees = map(parse, bodies)
-    return pd.Series([[] if tree is FAILED else [
-        {"path": clean(path), "depth": depth, "type": _kind(leaf), "value": scalar(leaf)}
-        for path, depth, leaf in leaves(tree)] for tree in trees])
+def _leaf_rows(bodies: pa.Array) -> Iterator[tuple]:
+    """The place of a reply, then path, depth, type and JSON value of a leaf; one reply is parsed at a time."""
+    for place, body in enumerate(bodies):
+        tree = parse(body.as_py())
+        if tree is not FAILED:
+            for path, depth, leaf in leaves(tree):
+                yield place, clean(path), depth, _kind(leaf), scalar(leaf)
+
+
+def _leaves_of(replies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leaves of the replies' ``body`` with their ``response_id``.
+
+    They take many times the memory of the text, so they are handed on in
+    batches of their own.
+    """
+    for batch in replies:
+        for rows in batched(_leaf_rows(batch["body"]), LEAVES_AT_ONCE):
+            places, *columns = zip(*rows)
+            yield pa.record_batch([batch["response_id"].take(pa.array(places)), *map(pa.array, columns, LEAF.values())],
+                                  ["response_id", *LEAF])
 
 
 def walk_leaves(replies: DataFrame) -> DataFrame:
     """Every leaf of every parseable reply, at any depth: path, depth, type and JSON value."""
-    return replies.select("response_id", F.inline(_leaves_of("body")))
+    ids = replies.schema["response_id"].dataType.simpleString()
+    return replies.select("response_id", "body").mapInArrow(
+        _leaves_of, f"response_id {ids}, path string, depth int, type string, value string")
 
 
 def walk_document_leaves(spark: SparkSession, base_dir: str) -> DataFrame:

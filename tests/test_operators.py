@@ -6,6 +6,7 @@ All symbols, prices and descriptions below are made up for the tests.
 import datetime as dt
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quotewise.functions.documents import inspect_text
@@ -13,7 +14,7 @@ from quotewise.functions.status import status_values, typed_cells
 from quotewise.operators import publish, quotes, snapshots
 from quotewise.operators.catalog import replace_table, save_table_if_absent, union_tables
 from quotewise.operators.reshape import matrix_entries, with_row_index
-from quotewise.plans.pairs import first_element_pairs, filter_pairs, walk_leaves
+from quotewise.plans.pairs import _leaves_of, first_element_pairs, filter_pairs, walk_leaves
 from quotewise.session import fresh_folder, work_database
 from quotewise.sources.landing import land_documents, read_landed, read_landing_folder
 
@@ -225,6 +226,15 @@ def test_walk_leaves_paths_and_types(spark):
                    "$.a.b[4]": (3, "null", "null"), "$.a.b[5]": (3, "boolean", "true")}
 
 
+def test_leaves_of_many_replies_are_handed_on_in_small_batches():
+    replies = pa.record_batch({"response_id": [7, 8, 9], "body": [json.dumps([0] * 25_000), None, '{"a": 1}']})
+    batches = list(_leaves_of(iter([replies])))
+    assert [batch.num_rows for batch in batches] == [10_000, 10_000, 5_001]
+    assert batches[2].slice(4_999).to_pylist() == [
+        {"response_id": 7, "path": "$[24999]", "depth": 1, "type": "number", "value": "0"},
+        {"response_id": 9, "path": "$.a", "depth": 1, "type": "number", "value": "1"}]
+
+
 def test_first_element_pairs_and_usd_filter(spark):
     body = json.dumps({"data": [{"screen_data": {"pairs_data": [
         {"pair_ID": 1, "pair_name": "AAA/USD"}, {"pair_ID": 2, "pair_name": "USDT/EUR"},
