@@ -2,6 +2,7 @@
 
 import json
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,13 @@ def test_jobs_survive_depth_surrogates_and_trailing_text(spark):
     assert [row.parsed for row in seen] == [True, True, False, True, False, True, True, False]
 
 
+def test_documents_are_inspected_in_portions():
+    texts = pd.Series(['{"A": "%s"}' % ("x" * 1_000)] * 1_000 + [None, "", "[%s]" % ("1," * 300_000 + "1"), "{}"])
+    facts = list(inspect_document.func(iter([texts, texts[:0], texts[-1:]])))
+    assert [len(part) for part in facts] == [247, 247, 247, 247, 14, 1, 1, 1]
+    assert [*pd.concat(facts)["parsed"]] == [True] * 1_000 + [False, False, True, True, True]
+
+
 def test_strings_with_any_line_break_become_json(spark):
     texts = ["a b", " ", "\u0085", 'quote " and \\', "line\r\nbreak", "", None]
     rows = spark.createDataFrame([(text,) for text in texts], "t string").select("t", json_string(F.col("t")).alias("j")).collect()
