@@ -13,6 +13,9 @@ from quotewise.schemas import QUOTE_COLUMNS
 from quotewise.session import work_database
 from quotewise.sources.tables import read_table
 
+#: Rows of replies that one task numbers, whatever the table's size.
+ROWS_A_TASK = 500_000
+
 LATEST = ["symbol", "country", "trade_date"] + QUOTE_COLUMNS
 
 
@@ -174,14 +177,19 @@ def column_dictionary_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def matrix_to_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reply as a matrix of [Open..Volume] rows, one named entry per cell.
 
-    Rows are numbered by trade date inside the reply.  The window partitions
-    by reply, and the duplicate drop that follows reuses that partitioning.
+    Rows are numbered by trade date inside the reply.  Of rows with equal
+    dates, copies, the first is kept: only there rank and row number agree.
+    Replies are dealt to as many tasks as the table's size asks for, so that
+    each sorts about :data:`ROWS_A_TASK` rows.
     """
-    quotes = _quotes(spark, base_dir)
+    prices = ["open", "high", "low", "close", "volume"]
+    quotes = _quotes(spark, base_dir).select("fetch_id", "trade_date", *prices)
+    tasks = max(spark.sparkContext.defaultParallelism, quotes.count() // ROWS_A_TASK + 1)
     w = Window.partitionBy("fetch_id").orderBy("trade_date")
-    rows = (quotes.withColumn("r", F.dense_rank().over(w) - 1)
-            .dropDuplicates(["fetch_id", "trade_date"]))
-    cells = F.array(*[F.col(c).cast("string") for c in ["open", "high", "low", "close", "volume"]])
+    rows = (quotes.repartition(tasks, "fetch_id")
+            .withColumns({"r": F.dense_rank().over(w) - 1, "is_first": F.rank().over(w) == F.row_number().over(w)})
+            .where("is_first"))
+    cells = F.array(*[F.col(c).cast("string") for c in prices])
     return matrix_entries(rows, "fetch_id", "r", cells,
                           ["Open", "High", "Low", "Close", "Volume"])
 

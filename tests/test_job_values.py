@@ -89,6 +89,18 @@ def test_ingest_lands_named_files_and_rejects(spark, tables, tmp_path):
     assert rows(landing.verify_landing(spark, tables)) == [("AA", "x", "match")]
 
 
+def test_replies_are_numbered_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quotes, "ROWS_A_TASK", 20, raising=False)
+    bars = [(reply, "AA", "x", dt.date(2026, 3, day), 1.0, None, 0.5, 1.5, day, "USD", at(9))
+            for reply in range(60) for day in (9, 2, 5, 2, 9)]
+    spark.createDataFrame(bars, QUOTE).write.parquet(f"{tmp_path}/quote_history.parquet")
+    cells = quotes.matrix_to_cells(spark, str(tmp_path))
+    assert cells.rdd.getNumPartitions() == 16
+    expected = [(reply, f"{name} row {r} item {i}", value) for reply in range(60) for r, day in enumerate((2, 5, 9)) for i, (name, value)
+                in enumerate([("Open", "1.0"), ("High", None), ("Low", "0.5"), ("Close", "1.5"), ("Volume", str(day))])]
+    assert rows(cells) == sorted(expected, key=repr)
+
+
 def test_landed_documents_compare_by_value(spark):
     schema = "country string, symbol string, document string"
     written = spark.createDataFrame([("x", "same", '{"a": 1, "b": 2}'), ("x", "other", "1"), ("x", "lost", "1")], schema)
