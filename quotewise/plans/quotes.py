@@ -62,11 +62,13 @@ def watched_latest_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 def watched_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current bars of every watched instrument, all trade dates.
 
-    Replies are reduced to bars first, so that an instrument with many replies
-    is small before it meets the watch lists.
+    Most unwatched instruments are dropped before anything is shuffled.  Replies
+    are then reduced to bars, so that an instrument with many replies is small
+    before it meets the watch lists.
     """
-    bars = q.current_bars(_quotes(spark, base_dir))
-    return q.restrict_to_watchlist(bars, _watchlist(spark, base_dir)).select(*LATEST, "fetched_at")
+    watchlist = _watchlist(spark, base_dir)
+    bars = q.current_bars(q.drop_unwatched(_quotes(spark, base_dir), watchlist))
+    return q.restrict_to_watchlist(bars, watchlist).select(*LATEST, "fetched_at")
 
 
 def watched_profiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import shutil
 
 import pytest
 
+from quotewise.operators import quotes as operators
 from quotewise.plans import audits, catalog, landing, model, pipeline, quotes, store
 from quotewise.session import work_database
 from quotewise.sources.landing import read_landed
@@ -214,6 +215,29 @@ def test_snapshots_that_differ_from_the_history(spark, tables, tmp_path):
         ("NEW", 4.0, None), ("NOPROFILE", 1.75, 1.5), ("UNWATCHED", None, 1.5)]
 
 
+def test_unwatched_instruments_are_dropped_before_the_shuffle(spark, tmp_path, monkeypatch):
+    bars = [(1, symbol, country, DAY, None, 2.0, 1.0, close, None, "USD", at(20)) for symbol, country, close in
+            [("AA", "x", 1.5), ("AA", "y", 2.5), ("aa", "x", 3.5), ("", "x", 4.5), (None, "x", 5.5), ("BB", None, 6.5)]]
+    bars += [bars[0], (2, "AA", "x", DAY, 1.0, 2.0, 1.0, None, 7, None, at(21)), (3, "AA", "x", NEXT, 1.0, 2.0, 1.0, 1.0, 7, None, at(9))]
+    watched = [(i, None, symbol, country, None) for i, (symbol, country) in enumerate(
+        [("AA", "x"), ("AA", "x"), ("", "x"), (None, "x"), ("BB", None), ("NONE", "x")])]
+    spark.createDataFrame(bars, QUOTE).write.parquet(f"{tmp_path}/quote_history.parquet")
+    spark.createDataFrame(watched, "entry_id long, list_name string, symbol string, country string, added_at timestamp") \
+        .write.parquet(f"{tmp_path}/watchlist.parquet")
+    want = [("", "x", DAY, 4.5), ("AA", "x", NEXT, 1.0), ("AA", "x", DAY, None)]
+    for groups in (operators.INSTRUMENT_GROUPS, 1):
+        monkeypatch.setattr(operators, "INSTRUMENT_GROUPS", groups)
+        assert rows(quotes.watched_history(spark, str(tmp_path)), "symbol", "country", "trade_date", "close") == sorted(want, key=repr)
+    monkeypatch.undo()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = quotes.watched_history(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Join LeftSemi" in plan.partition("Aggregate [symbol")[2]
+
+
 def test_rows_as_json_keep_nan_and_leave_out_nulls(spark, tmp_path):
     spark.createDataFrame([(1, 'A"\u2028', "x", DAY, float("nan"), None, 12345678.5, 1.0, 10, None, at(9))], QUOTE).write.parquet(
         f"{tmp_path}/quote_history.parquet")
