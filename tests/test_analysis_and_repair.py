@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotewise.operators import catalog as c
+from quotewise.operators import quotes as q
 from quotewise.operators import replies as r
 from quotewise.operators import returns
 from quotewise.operators.groups import group_similar
@@ -177,6 +178,20 @@ def test_lists_grow_by_the_mean_return_of_their_instruments(spark, tmp_path):
     assert got == {("l", 3): (2, 0.2, 1.2), ("l", 6): (1, -0.5, 0.6), ("L", 3): (1, 0.1, 1.1), ("L", 6): (1, -0.5, 0.55), (None, 3): (1, 0.3, 1.3)}
 
 
+def test_list_performance_computes_no_returns_of_unwatched_instruments(spark, tmp_path, monkeypatch):
+    bars = [bar(1, symbol, day, close, at(9)) for symbol in ("A", "a", "", None) for day, close in ((2, 1.0), (3, 1.5), (4, None), (5, 3.0))]
+    write(spark, tmp_path, "quote_history", bars + bars[:2], QUOTES)
+    write(spark, tmp_path, "watchlist", [(i, "l", symbol, "x", None) for i, symbol in enumerate(["A", "A", "", None])],
+          "entry_id long, list_name string, symbol string, country string, added_at timestamp")
+    performance = analysis.watchlist_performance(spark, str(tmp_path))
+    below_version_choice = performance._jdf.queryExecution().optimizedPlan().toString().partition("max(struct(")[2]
+    assert "Join LeftSemi" in below_version_choice
+    want = [("l", dt.date(2026, 3, 3), 2, 0.5, 1.5), ("l", dt.date(2026, 3, 5), 2, 1.0, 3.0)]
+    assert rows_of(performance.collect()) == want
+    monkeypatch.setattr(q, "INSTRUMENT_GROUPS", 1)
+    assert rows_of(analysis.watchlist_performance(spark, str(tmp_path)).collect()) == want
+
+
 def listing(*entries, **more):
     return json.dumps({"data": [{"screen_data": {"pairs_data": list(entries)}}, {"screen_data": {"pairs_data": [{"pair_ID": 9, "last": 1}]}}]} | more)
 
