ordered_history: shuffle only the closes of current bars

Symptom: ordered_history returns one quote column, the close, but sent all six through the shuffle that chooses the current version of each bar.
Evidence: With 3.35 million reply rows it wrote and read 159 MB of shuffle for 2.2 million short rows; 127 MB of it was the version choice. The optimizer can't drop fields of a struct whose maximum is taken.
Fix: current_bars takes the quote columns wanted and carries no others. Rows of one reply for the same bar are copies, which the table promises, so the other columns never decide which version is current.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 310 -> 228 s, shuffle 1.91 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.11 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 1100 -> 908 s, shuffle 12.29 -> 8.47 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 0.68 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 297 -> 281 s, shuffle 1.91 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.11 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -37,14 +37,18 @@ def _pick_max(df: DataFrame, keys: list[str], order: list[str],
     return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in fields])
 
 
-def current_bars(quotes: DataFrame, with_versions: bool = False) -> DataFrame:
+def current_bars(quotes: DataFrame, with_versions: bool = False,
+                 payload: list[str] = QUOTE_COLUMNS) -> DataFrame:
     """Current version of each (symbol, country, trade_date) bar.
 
     Columns: symbol, country, trade_date, open, high, low, close, volume,
     currency, fetched_at, fetch_id and, with ``with_versions``, ``versions``:
     the number of distinct replies holding the bar.
+
+    ``payload`` names the quote columns wanted, if not all; only these are
+    shuffled.  Rows of one reply for the same bar are copies, so the columns
+    left out never decide which version is current.
     """
-    payload = QUOTE_COLUMNS
     fields = ["fetched_at", "fetch_id"] + payload
     aggs = [F.max(F.struct(*fields)).alias("_pick")]
     if with_versions:

@@ -96,7 +96,7 @@ def missing_instruments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ordered_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each instrument's current bars in date order with a 1-based position."""
-    bars = q.current_bars(_quotes(spark, base_dir)).select(
+    bars = q.current_bars(_quotes(spark, base_dir), payload=["close"]).select(
         "symbol", "country", "trade_date", "close")
     return q.ordered_history(bars).withColumn("position", F.col("position").cast("int"))
 

@@ -238,6 +238,22 @@ def test_unwatched_instruments_are_dropped_before_the_shuffle(spark, tmp_path, m
     assert "Join LeftSemi" in plan.partition("Aggregate [symbol")[2]
 
 
+def test_ordered_history_shuffles_only_what_it_returns(spark, tmp_path):
+    # A reply stored twice, a later reply without a close, a greater id fetched at the same time, an id used again, null keys.
+    replies = [(5, "AA", "x", NEXT, 1.0, 2.0, 1.0, 1.5, 7, "USD", at(9))] * 2 + [
+        (1, "AA", "x", NEXT, None, 2.0, 1.0, None, None, None, at(21)),
+        (8, "AA", "x", DAY, 1.0, 2.0, 1.0, 1.25, 7, "USD", at(9)), (7, "AA", "x", DAY, 9.0, 9.0, 9.0, 9.0, 9, "ZAR", at(9)),
+        (5, "AA", "y", DAY, 1.0, 2.0, 1.0, float("nan"), 7, "USD", at(9)), (5, None, "y", DAY, 1.0, 2.0, 1.0, 3.0, 7, "USD", at(9)),
+        (6, None, "y", None, 1.0, 2.0, 1.0, 4.0, 7, "USD", at(9))]
+    spark.createDataFrame(replies, QUOTE).write.parquet(f"{tmp_path}/quote_history.parquet")
+    history = quotes.ordered_history(spark, str(tmp_path))
+    assert [str(row) for row in rows(history)] == sorted(map(str, [
+        ("AA", "x", DAY, 1.25, 1), ("AA", "x", NEXT, None, 2), ("AA", "y", DAY, float("nan"), 1),
+        (None, "y", None, 4.0, 1), (None, "y", DAY, 3.0, 2)]))
+    scan = history._jdf.queryExecution().executedPlan().toString().partition("ReadSchema: ")[2].splitlines()[0]
+    assert "close" in scan and "currency" not in scan and "volume" not in scan
+
+
 def test_rows_as_json_keep_nan_and_leave_out_nulls(spark, tmp_path):
     spark.createDataFrame([(1, 'A"\u2028', "x", DAY, float("nan"), None, 12345678.5, 1.0, 10, None, at(9))], QUOTE).write.parquet(
         f"{tmp_path}/quote_history.parquet")
