@@ -186,6 +186,7 @@ def test_list_performance_computes_no_returns_of_unwatched_instruments(spark, tm
     performance = analysis.watchlist_performance(spark, str(tmp_path))
     below_version_choice = performance._jdf.queryExecution().optimizedPlan().toString().partition("max(struct(")[2]
     assert "Join LeftSemi" in below_version_choice
+    assert "currency" not in below_version_choice.partition(") AS ")[0]
     want = [("l", dt.date(2026, 3, 3), 2, 0.5, 1.5), ("l", dt.date(2026, 3, 5), 2, 1.0, 3.0)]
     assert rows_of(performance.collect()) == want
     monkeypatch.setattr(q, "INSTRUMENT_GROUPS", 1)
